@@ -92,13 +92,21 @@ def neighbour_pairs(
     }).withColumn("_d", F.hypot("_dx", "_dy"))
 
 
-def _extent(df: DataFrame, x: str, y: str):
-    row = df.agg(
-        F.min(x).alias("x0"), F.max(x).alias("x1"),
-        F.min(y).alias("y0"), F.max(y).alias("y1"),
-        F.count(F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), 1)).alias("n"),
-    ).first()
-    return row
+def _extents(left: DataFrame, left_xy: tuple[str, str], right: DataFrame, right_xy: tuple[str, str]):
+    """Bounding boxes and point counts of both sides, in one job."""
+    def side(df, xy, tag):
+        x, y = xy
+        return df.select(F.lit(tag).alias("_side"), F.col(x).cast("double").alias("_x"),
+                         F.col(y).cast("double").alias("_y")).filter(
+            F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    both = side(left, left_xy, 0).unionByName(side(right, right_xy, 1))
+    rows = both.groupBy("_side").agg(
+        F.min("_x").alias("x0"), F.max("_x").alias("x1"),
+        F.min("_y").alias("y0"), F.max("_y").alias("y1"),
+        F.count(F.lit(1)).alias("n"),
+    ).collect()
+    found = {r["_side"]: r for r in rows}
+    return found.get(0), found.get(1)
 
 
 def nearest_k(
@@ -131,9 +139,8 @@ def nearest_k(
     """
     lx, ly = left_xy
     rx, ry = right_xy
-    le = _extent(left, lx, ly)
-    re = _extent(right, rx, ry)
-    if not le["n"] or not re["n"]:
+    le, re = _extents(left, left_xy, right, right_xy)
+    if le is None or re is None:
         return _empty_result(left, right, left_key)
     span = max(le["x1"], re["x1"]) - min(le["x0"], re["x0"])
     span = max(span, max(le["y1"], re["y1"]) - min(le["y0"], re["y0"]), 1e-9)

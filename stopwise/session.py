@@ -68,8 +68,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it reliably, and cut its lineage.
 
     Used where a result is read more than once (iterative searches, tables
-    read by several later stages). A lost executor then costs a re-read of the
-    checkpoint files rather than a recomputation of the whole plan.
+    read by several later stages). An eager reliable checkpoint computes and
+    writes the rows in one job to the shared checkpoint folder; a lost
+    executor then costs a re-read of those files rather than a recomputation
+    of the whole plan.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

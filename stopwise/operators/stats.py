@@ -26,12 +26,14 @@ def dense_index(
     order: Sequence[str],
     out: str = "index",
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = 0-based position of each row in ascending ``order``.
 
     The first order column must be numeric; later columns break its ties.
     The order must be total (no two rows equal on every order column) for the
-    numbering to be deterministic.
+    numbering to be deterministic. With ``weight``, ``out`` is instead the sum
+    of the weights of all earlier rows (a running total that excludes the row).
     """
     first = order[0]
     st = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi"), F.count(F.lit(1)).alias("n")).first()
@@ -41,18 +43,19 @@ def dense_index(
     lo, hi = float(st["lo"]), float(st["hi"])
     width = (hi - lo) / buckets if hi > lo else 1.0
     bucket = F.least(F.floor((F.col(first).cast("double") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    w = F.lit(1) if weight is None else F.col(weight)
+    tagged = df.withColumn("_bucket", bucket).withColumn("_w", w)
+    counts = tagged.groupBy("_bucket").agg(F.sum("_w").alias("_cnt"))
     # At most `buckets` rows: a bounded table, numbered with one small window.
     offsets = counts.withColumn(
         "_offset",
         F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order)
+    within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         tagged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out, F.col("_offset") + F.row_number().over(within) - 1)
-        .drop("_bucket", "_offset")
+        .withColumn(out, F.col("_offset") + F.coalesce(F.sum("_w").over(within), F.lit(0)))
+        .drop("_bucket", "_offset", "_w")
     )
 
 

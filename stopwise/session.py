@@ -10,6 +10,7 @@ cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Taken from the SparkContext, or from ``spark.checkpoint.dir``. Jobs that
-    cut lineage need it; it must be on storage every executor can reach.
+    cut lineage need it, and on a cluster it must be on storage every
+    executor can reach, so a cluster session without one is an error. A
+    local-mode session (one machine) without one gets a fresh temporary
+    folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +62,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stopwise-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "No checkpoint folder: set spark.checkpoint.dir to shared storage "
         "(or call SparkContext.setCheckpointDir) before running this job."

@@ -160,3 +160,30 @@ def layer_schema_audit(spark: SparkSession, base: str) -> DataFrame:
               .when(F.col("with_key") == 0, "column missing").otherwise("found"))
     return out.select("layer_id", "key_property", "features", "with_key", "blank_values",
                       status.alias("status"), "sample_value")
+
+
+# Reference SQL (DuckDB) of the layer schema audit, over the raw demand_layer_features table.
+LAYER_SCHEMA_AUDIT_SQL = """
+WITH cat(layer_id, key_property) AS (VALUES
+  (9, 'DAUID'), (1, 'PopDensDemandSuitability'), (2, 'ComPTDemandSuitability'),
+  (25, 'AddressBusStopProximity'), (26, 'PercentRouteCoverage'), (3, 'ComATDemandSuitability'),
+  (34, 'BusStopDensity'), (4, 'IncomeDemandSuitability'), (40, 'OverallAccessibilitySuitabili'),
+  (41, 'OverallDemandSuitability'), (5, 'EmployDemandSuitability'), (6, 'ComDurDemandSuitability')
+), f AS (
+  SELECT c.layer_id, c.key_property, d.feature_seq,
+         map_contains(d.properties, c.key_property) AS has_key,
+         d.properties[c.key_property] AS v
+  FROM cat c JOIN demand_layer_features d ON d.layer_id = c.layer_id
+), s AS (
+  SELECT layer_id, count(*) AS features, count(*) FILTER (WHERE has_key) AS with_key,
+         count(*) FILTER (WHERE has_key AND coalesce(trim(v), '') IN ('', 'NULL')) AS blank_values,
+         arg_min(v, feature_seq) FILTER (WHERE has_key AND coalesce(trim(v), '') NOT IN ('', 'NULL')) AS sample_value
+  FROM f GROUP BY layer_id
+)
+SELECT c.layer_id, c.key_property, coalesce(s.features, 0) AS features, coalesce(s.with_key, 0) AS with_key,
+       coalesce(s.blank_values, 0) AS blank_values,
+       CASE WHEN coalesce(s.features, 0) = 0 THEN 'file missing'
+            WHEN coalesce(s.with_key, 0) = 0 THEN 'column missing' ELSE 'found' END AS status,
+       s.sample_value
+FROM cat c LEFT JOIN s ON s.layer_id = c.layer_id
+"""

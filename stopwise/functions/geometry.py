@@ -25,23 +25,25 @@ def _vertex(v: str) -> str:
 def parse_geometry(kind: str, coordinates: str) -> Column:
     """GeoJSON ``type`` and ``coordinates`` text to the ``parts`` array.
 
-    Unknown types and text that does not parse give null.
+    Unknown types and text that does not parse give null. Each branch parses
+    the text once and binds the result (see ``bind_sql``).
     """
     k, c = f"`{kind}`", f"`{coordinates}`"
-    pt = f"from_json({c}, 'array<double>')"
-    ln = f"from_json({c}, 'array<array<double>>')"
-    rings = f"from_json({c}, 'array<array<array<double>>>')"
-    multi = f"from_json({c}, 'array<array<array<array<double>>>>')"
+
+    def parsed(schema: str, name: str, body: str) -> str:
+        return f"transform(array(from_json({c}, '{schema}')), {name} -> IF({name} IS NULL, NULL, {body}))[0]"
+
     expr = f"""
     CASE {k}
-      WHEN 'Point' THEN IF({pt} IS NULL, NULL, array(array(array({_vertex(pt)}))))
-      WHEN 'LineString' THEN IF({ln} IS NULL, NULL,
-           array(array(transform({ln}, v -> {_vertex('v')}))))
-      WHEN 'MultiLineString' THEN transform({rings}, l -> array(transform(l, v -> {_vertex('v')})))
-      WHEN 'Polygon' THEN IF({rings} IS NULL, NULL,
-           array(transform({rings}, r -> transform(r, v -> {_vertex('v')}))))
-      WHEN 'MultiPolygon' THEN transform({multi},
-           p -> transform(p, r -> transform(r, v -> {_vertex('v')})))
+      WHEN 'Point' THEN {parsed('array<double>', 'pt_', f"array(array(array({_vertex('pt_')})))")}
+      WHEN 'LineString' THEN {parsed('array<array<double>>', 'ln_',
+                                     f"array(array(transform(ln_, v -> {_vertex('v')})))")}
+      WHEN 'MultiLineString' THEN {parsed('array<array<array<double>>>', 'ml_',
+                                          f"transform(ml_, l -> array(transform(l, v -> {_vertex('v')})))")}
+      WHEN 'Polygon' THEN {parsed('array<array<array<double>>>', 'pg_',
+                                  f"array(transform(pg_, r -> transform(r, v -> {_vertex('v')})))")}
+      WHEN 'MultiPolygon' THEN {parsed('array<array<array<array<double>>>>', 'mp_',
+                                       f"transform(mp_, p -> transform(p, r -> transform(r, v -> {_vertex('v')})))")}
     END"""
     return F.expr(expr)
 
@@ -99,19 +101,32 @@ def area_centroid_sql(parts: str) -> str:
                                  'cy', IF(t.a = 0D, NULL, {oy} + t.my / t.a))))"""
 
 
+def bind_sql(value: str, name: str, body: str) -> str:
+    """Evaluate ``value`` once and use it as ``name`` inside ``body``.
+
+    Catalyst may inline a projected column into every place that reads it;
+    inside per-vertex lambdas that repeats the whole projection per vertex.
+    Binding it as the element of a one-element array keeps it to one
+    evaluation per row.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def area_centroid(parts: str) -> Column:
     """Planar area and area-weighted centroid of a polygon column."""
-    return F.expr(area_centroid_sql(f"`{parts}`"))
+    return F.expr(bind_sql(f"`{parts}`", "geom_", area_centroid_sql("geom_")))
 
 
 def bbox(parts: str) -> Column:
     """``struct<xmin, xmax, ymin, ymax>`` over all vertices; null if none."""
-    v = f"filter(flatten(flatten(`{parts}`)), p -> p.x IS NOT NULL AND p.y IS NOT NULL)"
-    return F.expr(
+    v = "verts_"
+    body = (
         f"IF(size({v}) = 0, NULL, named_struct("
         f"'xmin', array_min(transform({v}, p -> p.x)), 'xmax', array_max(transform({v}, p -> p.x)),"
         f"'ymin', array_min(transform({v}, p -> p.y)), 'ymax', array_max(transform({v}, p -> p.y))))"
     )
+    flat = f"filter(flatten(flatten(`{parts}`)), p -> p.x IS NOT NULL AND p.y IS NOT NULL)"
+    return F.expr(bind_sql(flat, v, body))
 
 
 def _ring_test_sql(ring: str, px: str, py: str) -> str:

@@ -25,7 +25,7 @@ def road_context_features(spark: SparkSession, base: str) -> DataFrame:
         F.col("id").alias("census_id"), "pop", "dw", "hh", "parts", "bbox")
     hits = polygon_point_pairs(pts.select("edge_id", "longitude", "latitude"), areas, ("longitude", "latitude"))
     first = hits.groupBy("edge_id").agg(F.min_by(F.struct("census_id", "pop", "dw", "hh"), F.col("census_id")).alias("_c"))
-    tgt = features.targets(spark, base).filter(F.col("kind").isin("school", "healthcare"))
+    tgt = features.targets_for(spark, base).filter(F.col("kind").isin("school", "healthcare"))
     counts = features.radius_sums(pts, tgt, ["school", "healthcare"], [CONTEXT_RADIUS_M], key="edge_id")
     r = int(CONTEXT_RADIUS_M)
     return (

@@ -129,6 +129,12 @@ def targets(spark: SparkSession, base: str, box_healthcare: bool = False) -> Dat
                x="rx", y="ry").drop("longitude", "latitude")
 
 
+def targets_for(spark: SparkSession, base: str, box_healthcare: bool = False) -> DataFrame:
+    """``targets`` computed once per session and checkpointed (it is read by several searches)."""
+    name = "targets_boxed" if box_healthcare else "targets"
+    return reuse(spark, base, name, lambda: materialize(targets(spark, base, box_healthcare)))
+
+
 # -------------------------------------------------------------- components
 def nearest_demand(points: DataFrame, demand: DataFrame, key: str = "node_id") -> DataFrame:
     """Scores of the single nearest demand area (ties: smallest DAUID), any distance.
@@ -232,7 +238,7 @@ def minmax_scale(df: DataFrame, value: str, out: str, top: float = 100.0) -> Dat
 def feature_columns(spark: SparkSession, base: str, points: DataFrame, key: str = "node_id",
                     box_healthcare: bool = False) -> DataFrame:
     """All target-based features (demand, schools, healthcare, population) for points."""
-    tgt = materialize(targets(spark, base, box_healthcare))
+    tgt = targets_for(spark, base, box_healthcare)
     demand = nearest_demand(points, demand_points(spark, base), key)
     dist = nearest_target_distances(points, tgt, ["school", "healthcare", "highpop"], key).select(
         key,
@@ -311,7 +317,7 @@ def nearest_demand_ties_job(spark: SparkSession, base: str) -> DataFrame:
 def nearest_facility_distance(spark: SparkSession, base: str) -> DataFrame:
     """km from each stop to the nearest school, healthcare site and high-population area."""
     stops = stops_for(spark, base)
-    d = nearest_target_distances(stops, targets(spark, base), ["school", "healthcare", "highpop"])
+    d = nearest_target_distances(stops, targets_for(spark, base), ["school", "healthcare", "highpop"])
     return d.select("node_id",
                     F.col("school").alias("distance_to_nearest_school_km"),
                     F.col("healthcare").alias("distance_to_nearest_healthcare_km"),
@@ -320,7 +326,7 @@ def nearest_facility_distance(spark: SparkSession, base: str) -> DataFrame:
 
 def facility_radius_counts(spark: SparkSession, base: str) -> DataFrame:
     """Schools and healthcare sites within 0.5, 1 and 2 km of each stop."""
-    sums = radius_sums(stops_for(spark, base), targets(spark, base), ["school", "healthcare"])
+    sums = radius_sums(stops_for(spark, base), targets_for(spark, base), ["school", "healthcare"])
     return sums.select("node_id", *[
         F.col(f"{k}_{r}").alias(f"{label}_within_{r}m")
         for k, label in (("school", "schools"), ("healthcare", "healthcare")) for r in RADII_M])
@@ -328,7 +334,7 @@ def facility_radius_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def population_radius_sums(spark: SparkSession, base: str) -> DataFrame:
     """Summed census population within 0.5, 1 and 2 km of each stop."""
-    sums = radius_sums(stops_for(spark, base), targets(spark, base), ["pop"])
+    sums = radius_sums(stops_for(spark, base), targets_for(spark, base), ["pop"])
     return sums.select("node_id", *[F.col(f"pop_{r}").alias(f"population_within_{r}m") for r in RADII_M])
 
 

@@ -144,3 +144,33 @@ def node_degree_job(spark: SparkSession, base: str) -> DataFrame:
     """Count road edges touching each stop (route_connections)."""
     nodes, edges = graph_for(spark, base)
     return node_degree(nodes, edges)
+
+
+# Reference SQL (DuckDB) of the graph nodes over the raw road_segments table:
+# end points projected to Web Mercator with the same constants, rounded to 6
+# decimals and numbered by first appearance.
+ROAD_GRAPH_NODES_SQL = f"""
+WITH lines AS (
+  SELECT feature_seq, coordinates, json_array_length(coordinates) AS n
+  FROM road_segments
+  WHERE geometry_type = 'LineString' AND json_array_length(coordinates) >= 2
+), ends AS (
+  SELECT feature_seq * 2 AS ord,
+         CAST(json_extract(coordinates, '$[0][0]') AS DOUBLE) AS lon,
+         CAST(json_extract(coordinates, '$[0][1]') AS DOUBLE) AS lat
+  FROM lines
+  UNION ALL
+  SELECT feature_seq * 2 + 1,
+         CAST(json_extract(coordinates, '$[' || (n - 1) || '][0]') AS DOUBLE),
+         CAST(json_extract(coordinates, '$[' || (n - 1) || '][1]') AS DOUBLE)
+  FROM lines
+), keyed AS (
+  SELECT ord,
+         round(lon * {crs._DEG * crs.EARTH_RADIUS_M!r}, 6) AS x,
+         round(ln(tan(lat * {crs._DEG / 2.0!r} + {3.141592653589793 / 4.0!r})) * {crs.EARTH_RADIUS_M!r}, 6) AS y
+  FROM ends
+), firsts AS (
+  SELECT x, y, min(ord) AS first_ord FROM keyed GROUP BY x, y
+)
+SELECT 'N' || CAST(row_number() OVER (ORDER BY first_ord) - 1 AS VARCHAR) AS node_id, x, y FROM firsts
+"""

@@ -71,6 +71,15 @@ def test_road_segments_current_matches_sql(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_road_graph_nodes_match_sql(spark):
+    for sf in ("sf0.01", "odd"):
+        got = {r["node_id"]: (r["x"], r["y"]) for r in network.road_graph_nodes(spark, data_dir(sf)).collect()}
+        want = {r[0]: (r[1], r[2]) for r in _duck(sf, ["road_segments"]).execute(network.ROAD_GRAPH_NODES_SQL).fetchall()}
+        assert set(got) == set(want)
+        for k, (x, y) in want.items():
+            assert got[k][0] == pytest.approx(x, abs=2e-6) and got[k][1] == pytest.approx(y, abs=2e-6)
+
+
 def test_site_request_audit_matches_sql(spark):
     for sf in ("sf0.01", "odd"):
         got = {r["reason"]: r["requests"] for r in audits.site_request_audit(spark, data_dir(sf)).collect()}

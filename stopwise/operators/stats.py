@@ -6,7 +6,8 @@
   their bucket. No window ever spans the whole table.
 * ``exact_quantiles`` gives linearly interpolated quantiles (the usual
   ``(n - 1) p`` rule). Values are first reduced to (value, multiplicity), so
-  a value repeated a billion times is one row, then ranked per group.
+  a value repeated a billion times is one row; order statistics are then
+  found by narrowing histograms, so no window holds a whole group.
 * ``minmax_scale`` rescales a column to 0-100 with a one-row aggregate.
 """
 
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopwise.session import materialize
+
 ROWS_PER_BUCKET = 1_000_000
 
 
@@ -59,49 +62,98 @@ def dense_index(
     )
 
 
+QUANTILE_BUCKETS = 1024
+QUANTILE_FINAL_VALUES = 100_000
+
+
+def _select_ranks(counted: DataFrame, group: Sequence[str], targets: DataFrame,
+                  buckets: int = QUANTILE_BUCKETS, small: int = QUANTILE_FINAL_VALUES) -> DataFrame:
+    """The value at 0-based rank ``_r`` for every target row (group..., ``_t``, ``_r``).
+
+    ``counted`` holds distinct values ``_v`` with multiplicity ``_c``. Each
+    pass builds an equal-width histogram of the values still in a target's
+    range, keeps the bucket holding the target rank, and narrows the range to
+    that bucket's smallest and largest value; once a range holds at most
+    ``small`` distinct values they are ranked directly. Every window spans one
+    target's histogram (``buckets`` rows) or its final few values, never a
+    whole group.
+    """
+    g = list(group)
+    state = targets.withColumns({"_lo": F.lit(None).cast("double"), "_hi": F.lit(None).cast("double"),
+                                 "_off": F.lit(0).cast("long")})
+    bounds = counted.groupBy(*g).agg(F.min("_v").alias("_gmin"), F.max("_v").alias("_gmax"))
+    state = (state.join(bounds, g) if g else state.crossJoin(bounds)).select(
+        *g, "_t", "_r", F.col("_gmin").alias("_lo"), F.col("_gmax").alias("_hi"), "_off")
+    while True:
+        joined = counted.join(state, g) if g else counted.crossJoin(state)
+        cand = joined.filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+        widest = cand.groupBy(*g, "_t").agg(F.count(F.lit(1)).alias("_m")).agg(F.max("_m").alias("m")).first()["m"]
+        if widest is None or widest <= small:
+            break
+        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
+        b = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1))) \
+            .otherwise(F.lit(0)).cast("int")
+        hist = cand.withColumn("_b", b).groupBy(*g, "_t", "_r", "_off", "_b").agg(
+            F.sum("_c").alias("_bc"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
+        run = Window.partitionBy(*g, "_t").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = hist.withColumn("_end", F.col("_off") + F.sum("_bc").over(run))
+        chosen = cum.filter((F.col("_end") - F.col("_bc") <= F.col("_r")) & (F.col("_r") < F.col("_end")))
+        state = materialize(chosen.select(*g, "_t", "_r", F.col("_bmin").alias("_lo"), F.col("_bmax").alias("_hi"),
+                                          (F.col("_end") - F.col("_bc")).alias("_off")))
+    joined = counted.join(state, g) if g else counted.crossJoin(state)
+    cand = joined.filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+    run = Window.partitionBy(*g, "_t").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = cand.withColumn("_end", F.col("_off") + F.sum("_c").over(run))
+    hit = cum.filter((F.col("_end") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_end")))
+    return hit.select(*g, "_t", F.col("_v").alias("_value"))
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: Sequence[float],
     group: Sequence[str] = (),
     names: Sequence[str] | None = None,
+    buckets: int = QUANTILE_BUCKETS,
+    small: int = QUANTILE_FINAL_VALUES,
 ) -> DataFrame:
     """Linearly interpolated quantiles of non-null, non-NaN ``value`` per group.
 
     For n values sorted ascending, h = (n - 1) p and the quantile is
     v[floor h] + (h - floor h) (v[floor h + 1] - v[floor h]). Groups with no
     values are absent. Returns ``group`` columns, ``n`` and one column per
-    probability (named by ``names`` or ``q<p>``).
+    probability (named by ``names`` or ``q<p>``). Values are reduced to
+    (value, multiplicity) first, so a value repeated a billion times is one
+    row; the order statistics are then found by histogram refinement
+    (``_select_ranks``), so no step holds a whole group in one task.
     """
+    g = list(group)
     names = list(names or [f"q{str(p).replace('.', '_')}" for p in probs])
     v = F.col(value).cast("double")
-    clean = df.select(*group, v.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counted = clean.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    part = Window.partitionBy(*group)
-    ordered = part.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumns({
-        "_cum": F.sum("_c").over(ordered),
-        "_n": F.sum("_c").over(part),
-    })
-    # Each distinct value covers ranks [_cum - _c, _cum); pick those holding
-    # rank floor(h) and floor(h) + 1 for every probability.
-    aggs = [F.first("_n").alias("n")]
+    clean = df.select(*g, v.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counted = materialize(clean.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    sizes = counted.groupBy(*g).agg(F.sum("_c").alias("n"))
+    rows = []
     for i, p in enumerate(probs):
-        h = (F.col("_n") - 1) * F.lit(float(p))
-        lo = F.floor(h)
-        hi = F.least(lo + 1, F.col("_n") - 1)
-        covers = lambda r: (F.col("_cum") - F.col("_c") <= r) & (r < F.col("_cum"))
-        aggs += [
-            F.max(F.when(covers(lo), F.col("_v"))).alias(f"_lo{i}"),
-            F.max(F.when(covers(hi), F.col("_v"))).alias(f"_hi{i}"),
-            F.max(h - lo).alias(f"_f{i}"),
-        ]
-    res = ranked.groupBy(*group).agg(*aggs)
-    for i, name in enumerate(names):
-        res = res.withColumn(
-            name,
-            F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")),
-        ).drop(f"_lo{i}", f"_hi{i}", f"_f{i}")
+        h = (F.col("n") - 1) * F.lit(float(p))
+        lo = F.floor(h).cast("long")
+        rows.append(sizes.select(*g, F.lit(2 * i).alias("_t"), lo.alias("_r")))
+        rows.append(sizes.select(*g, F.lit(2 * i + 1).alias("_t"), F.least(lo + 1, F.col("n") - 1).alias("_r")))
+    targets = rows[0]
+    for r in rows[1:]:
+        targets = targets.unionByName(r)
+    picked = _select_ranks(counted, g, targets, buckets, small)
+    aggs = []
+    for i in range(len(probs)):
+        aggs += [F.max(F.when(F.col("_t") == 2 * i, F.col("_value"))).alias(f"_lo{i}"),
+                 F.max(F.when(F.col("_t") == 2 * i + 1, F.col("_value"))).alias(f"_hi{i}")]
+    wide = picked.groupBy(*g).agg(*aggs)
+    res = sizes.join(wide, g) if g else sizes.crossJoin(wide)
+    for i, (p, name) in enumerate(zip(probs, names)):
+        h = (F.col("n") - 1) * F.lit(float(p))
+        frac = h - F.floor(h)
+        res = res.withColumn(name, F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
+        res = res.drop(f"_lo{i}", f"_hi{i}")
     return res
 
 

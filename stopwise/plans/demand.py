@@ -162,7 +162,7 @@ def layer_schema_audit(spark: SparkSession, base: str) -> DataFrame:
                       status.alias("status"), "sample_value")
 
 
-# Reference SQL (DuckDB) of the layer schema audit, over the raw demand_layer_features table.
+# Cross-check SQL (DuckDB) for the layer schema audit, over the raw demand_layer_features table.
 LAYER_SCHEMA_AUDIT_SQL = """
 WITH cat(layer_id, key_property) AS (VALUES
   (9, 'DAUID'), (1, 'PopDensDemandSuitability'), (2, 'ComPTDemandSuitability'),

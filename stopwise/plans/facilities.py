@@ -24,7 +24,7 @@ from stopwise.plans.cache import reuse
 from stopwise.session import materialize
 from stopwise.sources.tables import read_table
 
-# The reference study box: lon -123.45 to -123.30, lat 48.40 to 48.50, edges included.
+# The study box: lon -123.45 to -123.30, lat 48.40 to 48.50, edges included.
 STUDY_BOX = (-123.45, -123.30, 48.40, 48.50)
 
 PAGE_SCHEMA = (

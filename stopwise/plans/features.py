@@ -226,7 +226,7 @@ def minmax_scale(df: DataFrame, value: str, out: str, top: float = 100.0) -> Dat
     """``top (v - min) / (max - min)`` over all non-null values; null when max = min.
 
     The one-row min/max aggregate is broadcast to every row, so the plan stays
-    lazy and nothing waits on the driver.
+    lazy and no value is brought back to the application.
     """
     stats = df.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     scaled = F.when(F.col("_hi") > F.col("_lo"),

@@ -146,7 +146,7 @@ def node_degree_job(spark: SparkSession, base: str) -> DataFrame:
     return node_degree(nodes, edges)
 
 
-# Reference SQL (DuckDB) of the graph nodes over the raw road_segments table:
+# Cross-check SQL (DuckDB) for the graph nodes over the raw road_segments table:
 # end points projected to Web Mercator with the same constants, rounded to 6
 # decimals and numbered by first appearance.
 ROAD_GRAPH_NODES_SQL = f"""

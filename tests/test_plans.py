@@ -1,4 +1,4 @@
-"""Table jobs on small hand-made rows with known answers, and against reference SQL."""
+"""Table jobs on small hand-made rows with known answers, and against cross-check SQL in DuckDB."""
 
 from __future__ import annotations
 

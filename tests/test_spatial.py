@@ -78,6 +78,21 @@ def test_quantile_interpolates(spark):
     assert row["q50"] == pytest.approx(2.5)
 
 
+def test_quantiles_by_histogram_refinement_match_numpy(spark):
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([rng.exponential(5.0, 300), [1e6], np.full(50, 2.0)])  # an outlier and a hot value
+    groups = ["a" if i % 3 else "b" for i in range(len(vals))]
+    df = spark.createDataFrame([(g, float(v)) for g, v in zip(groups, vals)], "g string, v double")
+    got = {r["g"]: r for r in exact_quantiles(df, "v", [0.25, 0.5, 0.9], group=["g"], names=["a", "b", "c"],
+                                              buckets=4, small=5).collect()}
+    for key in ("a", "b"):
+        sel = np.array([v for g, v in zip(groups, vals) if g == key])
+        for name, p in (("a", 0.25), ("b", 0.5), ("c", 0.9)):
+            assert got[key][name] == pytest.approx(np.quantile(sel, p), rel=1e-12)
+    one = exact_quantiles(df, "v", [0.75], names=["q"], buckets=4, small=5).first()
+    assert one["q"] == pytest.approx(np.quantile(vals, 0.75), rel=1e-12)
+
+
 def test_dense_index_is_global_and_weighted(spark):
     df = spark.createDataFrame([(float(v), f"k{v}.0") for v in [5, 1, 3, 2, 4]], "v double, k string")
     got = {r["k"]: r["i"] for r in dense_index(df, ["v", "k"], out="i", rows_per_bucket=2).collect()}

@@ -24,6 +24,15 @@ from stopwise.session import materialize
 ROWS_PER_BUCKET = 1_000_000
 
 
+def text_order_key(c: Column) -> Column:
+    """A long that orders like the text's first 7 bytes (Spark compares text bytewise).
+
+    Used as the numeric first order column of ``dense_index`` for text keys;
+    the full text, as the next order column, breaks the remaining ties.
+    """
+    return F.conv(F.rpad(F.substring(F.hex(c), 1, 14), 14, "0"), 16, 10).cast("long")
+
+
 def dense_index(
     df: DataFrame,
     order: Sequence[str],

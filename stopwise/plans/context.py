@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions import crs
 from stopwise.operators.spatial import polygon_point_pairs
-from stopwise.operators.stats import dense_index
+from stopwise.operators.stats import dense_index, text_order_key
 from stopwise.plans import census as census_plan
 from stopwise.plans import facilities, features, network, roads
 from stopwise.sources.tables import read_table
@@ -39,7 +39,7 @@ def road_context_features(spark: SparkSession, base: str) -> DataFrame:
 
 def _positions(values: DataFrame, col: str, out: str) -> DataFrame:
     """Distinct values of ``col`` numbered 0.. in ascending text order (distributed)."""
-    distinct = values.select(col).distinct().withColumn("_k", F.lit(0))
+    distinct = values.select(col).distinct().withColumn("_k", text_order_key(F.col(col)))
     return dense_index(distinct, ["_k", col], out=out).drop("_k")
 
 

@@ -203,10 +203,13 @@ def facility_value_counts(spark: SparkSession, base: str, top: int = 10) -> Data
 
     hc = healthcare_for(spark, base).select(F.lit("healthcare").alias("field"), F.col("facility_type").alias("value"))
     sc = schools_for(spark, base).select(F.lit("LOCALITY").alias("field"), F.col("LOCALITY").alias("value"))
-    counts = hc.unionByName(sc).filter(F.col("value").isNotNull()).groupBy("field", "value").agg(
-        F.count(F.lit(1)).alias("count"))
-    # One window partition per field over its distinct values; WindowGroupLimit
-    # keeps only the top rows of each partition before the final sort.
-    w = Window.partitionBy("field").orderBy(F.desc("count"), F.asc("value"))
-    return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top).select(
-        "field", "value", "count", F.col("rank").cast("int"))
+    out = None
+    for part in (hc, sc):
+        counts = part.filter(F.col("value").isNotNull()).groupBy("field", "value").agg(
+            F.count(F.lit(1)).alias("count"))
+        # A distributed top-k; only its `top` rows are numbered.
+        best = counts.orderBy(F.desc("count"), F.asc("value")).limit(top)
+        w = Window.partitionBy("field").orderBy(F.desc("count"), F.asc("value"))
+        ranked = best.withColumn("rank", F.row_number().over(w).cast("int"))
+        out = ranked if out is None else out.unionByName(ranked)
+    return out.select("field", "value", "count", "rank")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopwise.operators.spatial import nearest_k, neighbour_pairs, within_polygon64
-from stopwise.operators.stats import dense_index, exact_quantiles
+from stopwise.operators.stats import dense_index, exact_quantiles, text_order_key
 
 
 def _points(spark, rng, n, prefix, scale=1000.0, cluster=False):
@@ -100,3 +100,11 @@ def test_dense_index_is_global_and_weighted(spark):
     w = df.withColumn("w", F.lit(2))
     got = {r["k"]: r["i"] for r in dense_index(w, ["v", "k"], out="i", weight="w", rows_per_bucket=2).collect()}
     assert got["k5.0"] == 8
+
+
+def test_text_keys_number_in_text_order(spark):
+    words = ["b", "ab", "abc", "abcdefghij", "abcdefghik", "Zed", " lead", "é", "e", ""]
+    df = spark.createDataFrame([(w,) for w in words], "w string").withColumn("_k", text_order_key(F.col("w")))
+    got = sorted(dense_index(df, ["_k", "w"], out="i", rows_per_bucket=3).collect(), key=lambda r: r["i"])
+    want = [r["w"] for r in spark.createDataFrame([(w,) for w in words], "w string").orderBy("w").collect()]
+    assert [r["w"] for r in got] == want

@@ -88,27 +88,29 @@ def _select_ranks(counted: DataFrame, group: Sequence[str], targets: DataFrame,
     whole group.
     """
     g = list(group)
-    state = targets.withColumns({"_lo": F.lit(None).cast("double"), "_hi": F.lit(None).cast("double"),
-                                 "_off": F.lit(0).cast("long")})
-    bounds = counted.groupBy(*g).agg(F.min("_v").alias("_gmin"), F.max("_v").alias("_gmax"))
-    state = (state.join(bounds, g) if g else state.crossJoin(bounds)).select(
-        *g, "_t", "_r", F.col("_gmin").alias("_lo"), F.col("_gmax").alias("_hi"), "_off")
-    while True:
+    bounds = counted.groupBy(*g).agg(F.min("_v").alias("_gmin"), F.max("_v").alias("_gmax"),
+                                     F.count(F.lit(1)).alias("_m"))
+    widest = bounds.agg(F.max("_m").alias("m")).first()["m"]
+    state = (targets.join(bounds, g) if g else targets.crossJoin(bounds)).select(
+        *g, "_t", "_r", F.col("_gmin").alias("_lo"), F.col("_gmax").alias("_hi"), F.lit(0).cast("long").alias("_off"))
+    if widest is not None and widest > small:
+        counted = materialize(counted)
+    while widest is not None and widest > small:
         joined = counted.join(state, g) if g else counted.crossJoin(state)
         cand = joined.filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        widest = cand.groupBy(*g, "_t").agg(F.count(F.lit(1)).alias("_m")).agg(F.max("_m").alias("m")).first()["m"]
-        if widest is None or widest <= small:
-            break
         width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
         b = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1))) \
             .otherwise(F.lit(0)).cast("int")
         hist = cand.withColumn("_b", b).groupBy(*g, "_t", "_r", "_off", "_b").agg(
-            F.sum("_c").alias("_bc"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
+            F.sum("_c").alias("_bc"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"),
+            F.count(F.lit(1)).alias("_bm"))
         run = Window.partitionBy(*g, "_t").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         cum = hist.withColumn("_end", F.col("_off") + F.sum("_bc").over(run))
         chosen = cum.filter((F.col("_end") - F.col("_bc") <= F.col("_r")) & (F.col("_r") < F.col("_end")))
         state = materialize(chosen.select(*g, "_t", "_r", F.col("_bmin").alias("_lo"), F.col("_bmax").alias("_hi"),
-                                          (F.col("_end") - F.col("_bc")).alias("_off")))
+                                          (F.col("_end") - F.col("_bc")).alias("_off"), "_bm"))
+        widest = state.agg(F.max("_bm").alias("m")).first()["m"]
+        state = state.drop("_bm")
     joined = counted.join(state, g) if g else counted.crossJoin(state)
     cand = joined.filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
     run = Window.partitionBy(*g, "_t").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -140,7 +142,7 @@ def exact_quantiles(
     names = list(names or [f"q{str(p).replace('.', '_')}" for p in probs])
     v = F.col(value).cast("double")
     clean = df.select(*g, v.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counted = materialize(clean.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    counted = clean.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
     sizes = counted.groupBy(*g).agg(F.sum("_c").alias("n"))
     rows = []
     for i, p in enumerate(probs):

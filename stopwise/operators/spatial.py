@@ -148,6 +148,9 @@ def nearest_k(
         area = max((re["x1"] - re["x0"]) * (re["y1"] - re["y0"]), span * span * 1e-6)
         start_cell = 2.0 * math.sqrt(area / re["n"]) * max(1.0, math.sqrt(k))
     cell = min(max(start_cell, span * 1e-7), span * 2.0)
+    if max_distance is not None:
+        # A capped search never needs cells wider than the cap: one round, fewest pairs.
+        cell = min(cell, max(float(max_distance), span * 1e-7))
 
     lkey = list(left_key)
     remaining = left

@@ -30,55 +30,75 @@ def number_or_zero(c: Column) -> Column:
     return F.coalesce(F.when(~F.isnan(v), v), F.lit(0.0))
 
 
-def road_lines(roads: DataFrame) -> DataFrame:
-    """Qualifying road lines with Mercator vertices ``mv``."""
+def _qualifying(roads: DataFrame) -> DataFrame:
+    """LineString rows with two or more vertices, with the parsed degree vertices ``_raw``."""
     verts = F.from_json("coordinates", "array<array<double>>")
-    lines = (
+    return (
         roads.filter(F.col("geometry_type") == "LineString")
         .withColumn("_raw", verts)
         .filter(F.size("_raw") >= 2)
+    )
+
+
+def road_lines(roads: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Qualifying road lines with Mercator vertices ``mv``."""
+    out = (
+        _qualifying(roads)
         .withColumn(
             "_deg",
             F.transform("_raw", lambda v: F.struct(
                 F.try_element_at(v, F.lit(1)).alias("x"), F.try_element_at(v, F.lit(2)).alias("y"))),
         )
         .withColumn("mv", crs.project_vertices(F.col("_deg"), "mercator"))
-        .drop("_raw", "_deg")
+        .drop("_deg")
     )
-    return lines
+    return out if keep_raw else out.drop("_raw")
 
 
 def _node_key(p: Column) -> Column:
     return F.struct(F.round(p["x"], NODE_DECIMALS).alias("kx"), F.round(p["y"], NODE_DECIMALS).alias("ky"))
 
 
-def road_graph(roads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (node_id, x, y) and edges of the road graph."""
-    lines = road_lines(roads).select(
-        "feature_seq", "mv", "street_name", "road_class", "speed_limit", "volume", "distance",
-        "length", "last_edited",
-    ).withColumns({
-        "_s": _node_key(F.element_at("mv", 1)),
-        "_e": _node_key(F.element_at("mv", -1)),
-    })
-    ends = lines.select(
+def _end_key(raw: Column, index: int) -> Column:
+    """Rounded Mercator key of one end vertex of a raw ``array<array<double>>`` line."""
+    v = F.element_at(raw, index)
+    x, y = crs.mercator_forward(F.try_element_at(v, F.lit(1)), F.try_element_at(v, F.lit(2)))
+    return _node_key(F.struct(x.alias("x"), y.alias("y")))
+
+
+def graph_nodes(roads: DataFrame) -> DataFrame:
+    """Distinct rounded end points, numbered by first appearance (start before end).
+
+    Only the two end vertices of each line are projected.
+    """
+    ends = _qualifying(roads).select(
         "feature_seq",
         F.explode(F.array(
-            F.struct(F.lit(0).alias("end"), F.col("_s").alias("k")),
-            F.struct(F.lit(1).alias("end"), F.col("_e").alias("k")),
+            F.struct(F.lit(0).alias("end"), _end_key(F.col("_raw"), 1).alias("k")),
+            F.struct(F.lit(1).alias("end"), _end_key(F.col("_raw"), -1).alias("k")),
         )).alias("_p"),
     ).select(
         (F.col("feature_seq") * 2 + F.col("_p.end")).alias("_ord"),
         F.col("_p.k.kx").alias("x"), F.col("_p.k.ky").alias("y"),
     )
     firsts = ends.groupBy("x", "y").agg(F.min("_ord").alias("_first"))
-    nodes = (
+    return (
         dense_index(firsts, ["_first"], out="_k")
         .select(F.concat(F.lit("N"), F.col("_k").cast("string")).alias("node_id"), "x", "y")
     )
+
+
+def graph_edges(roads: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One edge per qualifying line: end nodes, length, WKT and cleaned attributes."""
+    # End keys use the very expression the nodes were keyed with.
+    lines = road_lines(roads, keep_raw=True).select(
+        "feature_seq", "mv", "street_name", "road_class", "speed_limit", "volume", "distance",
+        "length", "last_edited",
+        _end_key(F.col("_raw"), 1).alias("_s"), _end_key(F.col("_raw"), -1).alias("_e"),
+    )
     start = nodes.select(F.col("node_id").alias("from_node"), F.col("x").alias("_sx"), F.col("y").alias("_sy"))
     end = nodes.select(F.col("node_id").alias("to_node"), F.col("x").alias("_ex"), F.col("y").alias("_ey"))
-    edges = (
+    return (
         lines.join(start, (F.col("_s.kx") == F.col("_sx")) & (F.col("_s.ky") == F.col("_sy")))
         .join(end, (F.col("_e.kx") == F.col("_ex")) & (F.col("_e.ky") == F.col("_ey")))
         .withColumn("_len", line_length("mv"))
@@ -93,14 +113,24 @@ def road_graph(roads: DataFrame) -> tuple[DataFrame, DataFrame]:
             "feature_seq",
         )
     )
-    return nodes, edges
+
+
+def road_graph(roads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes (node_id, x, y) and edges of the road graph."""
+    nodes = graph_nodes(roads)
+    return nodes, graph_edges(roads, nodes)
 
 
 def graph_for(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """The road graph of the tables in ``base``, built once per session."""
+    """The road graph of the tables in ``base``, built once per session.
+
+    Nodes are stored first, so building the edges reads them instead of
+    numbering the end points again.
+    """
     def build():
-        nodes, edges = road_graph(read_table(spark, base, "road_segments"))
-        return materialize(nodes), materialize(edges)
+        roads = read_table(spark, base, "road_segments")
+        nodes = materialize(graph_nodes(roads))
+        return nodes, materialize(graph_edges(roads, nodes))
     return reuse(spark, base, "road_graph", build)
 
 

@@ -176,31 +176,47 @@ def node_degree_job(spark: SparkSession, base: str) -> DataFrame:
     return node_degree(nodes, edges)
 
 
-# Cross-check SQL (DuckDB) for the graph nodes over the raw road_segments table:
-# end points projected to Web Mercator with the same constants, rounded to 6
-# decimals and numbered by first appearance.
-ROAD_GRAPH_NODES_SQL = f"""
+# Cross-check SQL (DuckDB): the road graph over the raw road_segments table as
+# common table expressions. End points are projected to Web Mercator with the
+# same constants, rounded to 6 decimals and numbered by first appearance;
+# every qualifying line becomes the edge E<feature_seq>.
+GRAPH_CTE_SQL = f"""
 WITH lines AS (
   SELECT feature_seq, coordinates, json_array_length(coordinates) AS n
   FROM road_segments
   WHERE geometry_type = 'LineString' AND json_array_length(coordinates) >= 2
 ), ends AS (
-  SELECT feature_seq * 2 AS ord,
+  SELECT feature_seq, 0 AS e,
          CAST(json_extract(coordinates, '$[0][0]') AS DOUBLE) AS lon,
          CAST(json_extract(coordinates, '$[0][1]') AS DOUBLE) AS lat
   FROM lines
   UNION ALL
-  SELECT feature_seq * 2 + 1,
+  SELECT feature_seq, 1,
          CAST(json_extract(coordinates, '$[' || (n - 1) || '][0]') AS DOUBLE),
          CAST(json_extract(coordinates, '$[' || (n - 1) || '][1]') AS DOUBLE)
   FROM lines
 ), keyed AS (
-  SELECT ord,
+  SELECT feature_seq, e, feature_seq * 2 + e AS ord,
          round(lon * {crs._DEG * crs.EARTH_RADIUS_M!r}, 6) AS x,
          round(ln(tan(lat * {crs._DEG / 2.0!r} + {3.141592653589793 / 4.0!r})) * {crs.EARTH_RADIUS_M!r}, 6) AS y
   FROM ends
-), firsts AS (
-  SELECT x, y, min(ord) AS first_ord FROM keyed GROUP BY x, y
+), nodes AS (
+  SELECT 'N' || CAST(row_number() OVER (ORDER BY min(ord)) - 1 AS VARCHAR) AS node_id, x, y
+  FROM keyed GROUP BY x, y
+), edges AS (
+  SELECT 'E' || CAST(s.feature_seq AS VARCHAR) AS edge_id, a.node_id AS from_node, b.node_id AS to_node
+  FROM keyed s JOIN keyed t ON s.feature_seq = t.feature_seq AND s.e = 0 AND t.e = 1
+  JOIN nodes a ON a.x = s.x AND a.y = s.y
+  JOIN nodes b ON b.x = t.x AND b.y = t.y
 )
-SELECT 'N' || CAST(row_number() OVER (ORDER BY first_ord) - 1 AS VARCHAR) AS node_id, x, y FROM firsts
+"""
+
+# Cross-check SQL (DuckDB) for the graph nodes.
+ROAD_GRAPH_NODES_SQL = GRAPH_CTE_SQL + "SELECT node_id, x, y FROM nodes"
+
+# Cross-check SQL (DuckDB) for node degree (route_connections).
+NODE_DEGREE_SQL = GRAPH_CTE_SQL + """
+, ends_of AS (SELECT from_node AS node_id FROM edges UNION ALL SELECT to_node FROM edges)
+SELECT n.node_id, CAST(count(e.node_id) AS BIGINT) AS route_connections
+FROM nodes n LEFT JOIN ends_of e ON e.node_id = n.node_id GROUP BY n.node_id
 """

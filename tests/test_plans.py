@@ -80,6 +80,16 @@ def test_road_graph_nodes_match_sql(spark):
             assert got[k][0] == pytest.approx(x, abs=2e-6) and got[k][1] == pytest.approx(y, abs=2e-6)
 
 
+def test_degree_and_routes_match_sql(spark):
+    base = data_dir("sf0.01")
+    got = sorted(map(tuple, network.node_degree_job(spark, base).collect()))
+    want = sorted(_duck("sf0.01", ["road_segments"]).execute(network.NODE_DEGREE_SQL).fetchall())
+    assert got == want
+    got = sorted(map(tuple, roads.routes_per_stop(spark, base).collect()))
+    want = sorted(_duck("sf0.01", ["road_segments", "route_links"]).execute(roads.ROUTES_PER_STOP_SQL).fetchall())
+    assert got == want
+
+
 def test_site_request_audit_matches_sql(spark):
     for sf in ("sf0.01", "odd"):
         got = {r["reason"]: r["requests"] for r in audits.site_request_audit(spark, data_dir(sf)).collect()}

@@ -85,6 +85,9 @@ def test_degree_and_routes_match_sql(spark):
     got = sorted(map(tuple, network.node_degree_job(spark, base).collect()))
     want = sorted(_duck("sf0.01", ["road_segments"]).execute(network.NODE_DEGREE_SQL).fetchall())
     assert got == want
+    got = {r[0]: r[1] for r in roads.degree_centrality(spark, base).collect()}
+    want = dict(_duck("sf0.01", ["road_segments"]).execute(roads.DEGREE_CENTRALITY_SQL).fetchall())
+    assert set(got) == set(want) and all(got[k] == pytest.approx(want[k]) for k in want)
     got = sorted(map(tuple, roads.routes_per_stop(spark, base).collect()))
     want = sorted(_duck("sf0.01", ["road_segments", "route_links"]).execute(roads.ROUTES_PER_STOP_SQL).fetchall())
     assert got == want

@@ -187,13 +187,13 @@ WITH lines AS (
   WHERE geometry_type = 'LineString' AND json_array_length(coordinates) >= 2
 ), ends AS (
   SELECT feature_seq, 0 AS e,
-         CAST(json_extract(coordinates, '$[0][0]') AS DOUBLE) AS lon,
-         CAST(json_extract(coordinates, '$[0][1]') AS DOUBLE) AS lat
+         TRY_CAST(json_extract(coordinates, '$[0][0]') AS DOUBLE) AS lon,
+         TRY_CAST(json_extract(coordinates, '$[0][1]') AS DOUBLE) AS lat
   FROM lines
   UNION ALL
   SELECT feature_seq, 1,
-         CAST(json_extract(coordinates, '$[' || (n - 1) || '][0]') AS DOUBLE),
-         CAST(json_extract(coordinates, '$[' || (n - 1) || '][1]') AS DOUBLE)
+         TRY_CAST(json_extract(coordinates, '$[' || (n - 1) || '][0]') AS DOUBLE),
+         TRY_CAST(json_extract(coordinates, '$[' || (n - 1) || '][1]') AS DOUBLE)
   FROM lines
 ), keyed AS (
   SELECT feature_seq, e, feature_seq * 2 + e AS ord,

@@ -93,6 +93,13 @@ def test_degree_and_routes_match_sql(spark):
     assert got == want
 
 
+def test_road_data_audit_matches_sql(spark):
+    for sf in ("sf0.01", "odd"):
+        got = {r["check_name"]: r["failing_rows"] for r in roads.road_data_audit(spark, data_dir(sf)).collect()}
+        want = dict(_duck(sf, ["road_segments"]).execute(roads.ROAD_DATA_AUDIT_SQL).fetchall())
+        assert got == want
+
+
 def test_site_request_audit_matches_sql(spark):
     for sf in ("sf0.01", "odd"):
         got = {r["reason"]: r["requests"] for r in audits.site_request_audit(spark, data_dir(sf)).collect()}

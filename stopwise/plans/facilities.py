@@ -213,3 +213,45 @@ def facility_value_counts(spark: SparkSession, base: str, top: int = 10) -> Data
         ranked = best.withColumn("rank", F.row_number().over(w).cast("int"))
         out = ranked if out is None else out.unionByName(ranked)
     return out.select("field", "value", "count", "rank")
+
+
+# Cross-check SQL (DuckDB) for the school registry, over the raw school_responses table.
+SCHOOL_REGISTRY_SQL = """
+WITH pages AS (
+  SELECT DISTINCT response_id, requested_at, http_status, body FROM school_responses
+), ok AS (
+  SELECT response_id, requested_at, body FROM pages
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(json_extract(body, '$.features')) = 'ARRAY' AND json_extract(body, '$.error') IS NULL
+), feats AS (
+  SELECT response_id, requested_at,
+         unnest(from_json(json_extract(body, '$.features'), '["JSON"]')) AS f
+  FROM ok
+), rows AS (
+  SELECT TRY_CAST(json_extract(f, '$.attributes.OBJECTID') AS BIGINT) AS OBJECTID,
+         json_extract_string(f, '$.attributes.OCCUPANT_NAME') AS OCCUPANT_NAME,
+         json_extract_string(f, '$.attributes.LOCALITY') AS LOCALITY,
+         json_extract_string(f, '$.attributes.SCHOOL_TYPE') AS SCHOOL_TYPE,
+         TRY_CAST(json_extract(f, '$.attributes.ENROLMENT') AS BIGINT) AS ENROLMENT,
+         TRY_CAST(json_extract(f, '$.attributes.EDIT_DATE') AS BIGINT) AS edit_ms,
+         TRY_CAST(json_extract(f, '$.geometry.x') AS DOUBLE) AS gx,
+         TRY_CAST(json_extract(f, '$.geometry.y') AS DOUBLE) AS gy,
+         requested_at, response_id
+  FROM feats
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY OBJECTID
+                               ORDER BY requested_at DESC, edit_ms DESC NULLS LAST, response_id DESC) AS rn
+  FROM rows WHERE OBJECTID IS NOT NULL
+)
+SELECT OBJECTID, OCCUPANT_NAME, LOCALITY, SCHOOL_TYPE, ENROLMENT, epoch_ms(edit_ms) AS EDIT_DATE,
+       CASE WHEN gx IS NOT NULL AND gy IS NOT NULL THEN gx END AS longitude,
+       CASE WHEN gx IS NOT NULL AND gy IS NOT NULL THEN gy END AS latitude,
+       requested_at AS last_seen
+FROM ranked WHERE rn = 1
+"""
+
+# Cross-check SQL (DuckDB) for the study-box filter of the school registry.
+BBOX_FILTER_SQL = f"""
+SELECT * FROM ({SCHOOL_REGISTRY_SQL})
+WHERE longitude BETWEEN {STUDY_BOX[0]!r} AND {STUDY_BOX[1]!r} AND latitude BETWEEN {STUDY_BOX[2]!r} AND {STUDY_BOX[3]!r}
+"""

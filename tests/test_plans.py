@@ -100,6 +100,17 @@ def test_road_data_audit_matches_sql(spark):
         assert got == want
 
 
+def test_school_registry_matches_sql(spark):
+    cols = ["OBJECTID", "OCCUPANT_NAME", "LOCALITY", "SCHOOL_TYPE", "ENROLMENT", "longitude", "latitude"]
+    for sf in ("sf0.01", "sf0.1", "odd"):
+        for fn, sql in ((facilities.school_registry_upsert, facilities.SCHOOL_REGISTRY_SQL),
+                        (facilities.bbox_filter, facilities.BBOX_FILTER_SQL)):
+            got = sorted(tuple(r) for r in fn(spark, data_dir(sf)).select(*cols).collect())
+            want = sorted(_duck(sf, ["school_responses"]).execute(
+                f"SELECT {', '.join(cols)} FROM ({sql})").fetchall())
+            assert got == want
+
+
 def test_site_request_audit_matches_sql(spark):
     for sf in ("sf0.01", "odd"):
         got = {r["reason"]: r["requests"] for r in audits.site_request_audit(spark, data_dir(sf)).collect()}

@@ -255,3 +255,28 @@ BBOX_FILTER_SQL = f"""
 SELECT * FROM ({SCHOOL_REGISTRY_SQL})
 WHERE longitude BETWEEN {STUDY_BOX[0]!r} AND {STUDY_BOX[1]!r} AND latitude BETWEEN {STUDY_BOX[2]!r} AND {STUDY_BOX[3]!r}
 """
+
+
+# Cross-check SQL (DuckDB) for the facility tables: healthcare rows (Web Mercator
+# points converted to degrees) and the school registry.
+FACILITY_TABLES_SQL = f"""
+WITH hc AS (
+  SELECT feature_seq, healthcare, name, crs,
+         CASE WHEN geometry_type = 'Point' AND json_array_length(coordinates) >= 2
+              THEN TRY_CAST(json_extract(coordinates, '$[0]') AS DOUBLE) END AS px,
+         CASE WHEN geometry_type = 'Point' AND json_array_length(coordinates) >= 2
+              THEN TRY_CAST(json_extract(coordinates, '$[1]') AS DOUBLE) END AS py
+  FROM healthcare_features
+)
+SELECT 'healthcare' AS facility_kind, CAST(feature_seq AS VARCHAR) AS source_key, healthcare AS facility_type, name,
+       CASE WHEN crs = 'EPSG:4326' THEN px
+            WHEN crs = 'EPSG:3857' THEN px / {crs.EARTH_RADIUS_M!r} / {crs._DEG!r} END AS longitude,
+       CASE WHEN crs = 'EPSG:4326' THEN py
+            WHEN crs = 'EPSG:3857'
+            THEN atan((exp(py / {crs.EARTH_RADIUS_M!r}) - exp(-py / {crs.EARTH_RADIUS_M!r})) / 2) / {crs._DEG!r}
+       END AS latitude
+FROM hc
+UNION ALL
+SELECT 'school', CAST(OBJECTID AS VARCHAR), SCHOOL_TYPE, OCCUPANT_NAME, longitude, latitude
+FROM ({SCHOOL_REGISTRY_SQL})
+"""

@@ -111,6 +111,19 @@ def test_school_registry_matches_sql(spark):
             assert got == want
 
 
+def test_facility_tables_match_sql(spark):
+    for sf in ("sf0.01", "odd"):
+        got = {(r[0], r[1]): r for r in facilities.facility_tables(spark, data_dir(sf)).collect()}
+        want = {(r[0], r[1]): r for r in _duck(sf, ["healthcare_features", "school_responses"]).execute(
+            facilities.FACILITY_TABLES_SQL).fetchall()}
+        assert set(got) == set(want)
+        for k, w in want.items():
+            g = got[k]
+            assert (g[2], g[3]) == (w[2], w[3])
+            for a, b in ((g[4], w[4]), (g[5], w[5])):
+                assert (a is None and b is None) or a == pytest.approx(b, abs=1e-9)
+
+
 def test_site_request_audit_matches_sql(spark):
     for sf in ("sf0.01", "odd"):
         got = {r["reason"]: r["requests"] for r in audits.site_request_audit(spark, data_dir(sf)).collect()}

@@ -280,3 +280,19 @@ UNION ALL
 SELECT 'school', CAST(OBJECTID AS VARCHAR), SCHOOL_TYPE, OCCUPANT_NAME, longitude, latitude
 FROM ({SCHOOL_REGISTRY_SQL})
 """
+
+
+# Cross-check SQL (DuckDB) for the most frequent healthcare types and school localities.
+FACILITY_VALUE_COUNTS_SQL = f"""
+WITH vals AS (
+  SELECT 'healthcare' AS field, healthcare AS value FROM healthcare_features
+  UNION ALL
+  SELECT 'LOCALITY', LOCALITY FROM ({SCHOOL_REGISTRY_SQL})
+), counts AS (
+  SELECT field, value, count(*) AS count FROM vals WHERE value IS NOT NULL GROUP BY field, value
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY field ORDER BY count DESC, value ASC) AS INTEGER) AS rank
+  FROM counts
+)
+SELECT field, value, count, rank FROM ranked WHERE rank <= 10
+"""

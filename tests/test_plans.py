@@ -124,6 +124,14 @@ def test_facility_tables_match_sql(spark):
                 assert (a is None and b is None) or a == pytest.approx(b, abs=1e-9)
 
 
+def test_facility_value_counts_match_sql(spark):
+    for sf in ("sf0.01", "odd"):
+        got = sorted(tuple(r) for r in facilities.facility_value_counts(spark, data_dir(sf)).collect())
+        want = sorted(_duck(sf, ["healthcare_features", "school_responses"]).execute(
+            facilities.FACILITY_VALUE_COUNTS_SQL).fetchall())
+        assert got == want
+
+
 def test_site_request_audit_matches_sql(spark):
     for sf in ("sf0.01", "odd"):
         got = {r["reason"]: r["requests"] for r in audits.site_request_audit(spark, data_dir(sf)).collect()}

@@ -132,6 +132,18 @@ def test_facility_value_counts_match_sql(spark):
         assert got == want
 
 
+def test_layer_extent_matches_sql(spark):
+    tables = ["road_segments", "census_areas", "demand_layer_features", "zoning_areas", "municipal_boundaries",
+              "healthcare_features", "candidate_sites"]
+    for sf in ("sf0.01", "odd"):
+        got = {r[0]: r for r in audits.layer_extent(spark, data_dir(sf)).collect()}
+        want = {r[0]: r for r in _duck(sf, tables).execute(audits.LAYER_EXTENT_SQL).fetchall()}
+        assert set(got) == set(want)
+        for k, w in want.items():
+            assert got[k][1] == w[1], k
+            assert list(got[k][2:]) == pytest.approx(list(w[2:]), abs=1e-9), k
+
+
 def test_site_request_audit_matches_sql(spark):
     for sf in ("sf0.01", "odd"):
         got = {r["reason"]: r["requests"] for r in audits.site_request_audit(spark, data_dir(sf)).collect()}

@@ -144,6 +144,14 @@ def test_layer_extent_matches_sql(spark):
             assert list(got[k][2:]) == pytest.approx(list(w[2:]), abs=1e-9), k
 
 
+def test_point_in_zone_matches_sql(spark):
+    from stopwise.plans import sites
+    for sf in ("sf0.01", "odd"):
+        got = sorted(tuple(r) for r in sites.point_in_zone(spark, data_dir(sf)).collect())
+        want = sorted(_duck(sf, ["candidate_sites", "zoning_areas"]).execute(sites.POINT_IN_ZONE_SQL).fetchall())
+        assert got == want
+
+
 def test_site_request_audit_matches_sql(spark):
     for sf in ("sf0.01", "odd"):
         got = {r["reason"]: r["requests"] for r in audits.site_request_audit(spark, data_dir(sf)).collect()}

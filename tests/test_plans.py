@@ -152,6 +152,13 @@ def test_point_in_zone_matches_sql(spark):
         assert got == want
 
 
+def test_multi_zone_edges_matches_sql(spark):
+    for sf in ("sf0.01", "odd"):
+        got = [tuple(r) for r in roads.multi_zone_edges(spark, data_dir(sf)).collect()]
+        want = _duck(sf, ["road_segments", "zoning_areas"]).execute(roads.MULTI_ZONE_EDGES_SQL).fetchall()
+        assert got == want
+
+
 def test_site_request_audit_matches_sql(spark):
     for sf in ("sf0.01", "odd"):
         got = {r["reason"]: r["requests"] for r in audits.site_request_audit(spark, data_dir(sf)).collect()}

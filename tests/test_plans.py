@@ -159,6 +159,17 @@ def test_multi_zone_edges_matches_sql(spark):
         assert got == want
 
 
+def test_road_edits_stream_equals_batch_and_restarts(spark, scratch_dir):
+    from stopwise.streaming.road_edits import run_road_edits
+    base = data_dir("sf0.01")
+    want = sorted(map(tuple, roads.road_segments_current(spark, base).select("segment_ref", "feature_seq").collect()))
+    table, ckpt = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ckpt")
+    first = run_road_edits(spark, base, table, ckpt)
+    assert sorted(map(tuple, first.select("segment_ref", "feature_seq").collect())) == want
+    again = run_road_edits(spark, base, table, ckpt)  # restart: nothing new, nothing applied twice
+    assert sorted(map(tuple, again.select("segment_ref", "feature_seq").collect())) == want
+
+
 def test_site_request_audit_matches_sql(spark):
     for sf in ("sf0.01", "odd"):
         got = {r["reason"]: r["requests"] for r in audits.site_request_audit(spark, data_dir(sf)).collect()}

@@ -170,6 +170,18 @@ def test_road_edits_stream_equals_batch_and_restarts(spark, scratch_dir):
     assert sorted(map(tuple, again.select("segment_ref", "feature_seq").collect())) == want
 
 
+def test_edge_traffic_features_match_sql(spark):
+    for sf in ("sf0.01", "odd"):
+        got = {r[0]: r for r in roads.edge_traffic_features(spark, data_dir(sf)).collect()}
+        want = {r[0]: r for r in _duck(sf, ["road_segments"]).execute(roads.EDGE_TRAFFIC_FEATURES_SQL).fetchall()}
+        assert set(got) == set(want)
+        for k, w in want.items():
+            g = got[k]
+            for a, b in ((g[1], w[1]), (g[2], w[2])):
+                assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9)
+            assert g[3] == w[3]
+
+
 def test_site_request_audit_matches_sql(spark):
     for sf in ("sf0.01", "odd"):
         got = {r["reason"]: r["requests"] for r in audits.site_request_audit(spark, data_dir(sf)).collect()}

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 1 << 16
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C13  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -68,7 +69,7 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
     first = 0
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
-        last = min(max(last, first + 1), n)
+        last = min(max(last, first + 1), first + SLICE_ROWS, n)
         yield Slice(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
@@ -80,6 +81,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting beats the hash table of ``numpy.unique`` by far on large arrays."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """1, base, base**2, ... modulo 2**64, at least ``n`` of them."""
     have = _powers.get(base)

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.llm.arrays import Slice, bare, mix, slices, small_latin, words
+from stopwise.llm.arrays import Slice, bare, distinct, mix, slices, small_latin, words
 
 NONE, UNKNOWN = "none", "unknown"
 # Typical statements of each family; ``none`` has sentences with the same words that grant nothing.
@@ -174,7 +174,7 @@ def classify(part: Slice, model: Model) -> list[tuple[int, int, str, float, floa
     line, feature = features(part)
     hit = np.flatnonzero(model.known[feature])
     line, feature = line[hit], feature[hit]
-    pairs = np.unique(line.astype(np.int64) << BITS | feature)
+    pairs = distinct(line.astype(np.int64) << BITS | feature)
     line, feature = pairs >> BITS, pairs & (1 << BITS) - 1
     lines, row, size = np.unique(line, return_inverse=True, return_counts=True)
     if not len(lines):

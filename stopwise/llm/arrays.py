@@ -1,8 +1,8 @@
 """Word and shingle hashes of whole texts, computed on Arrow buffers with numpy.
 
-Texts reach Python in Arrow batches. A batch is cut into slices of a few
-megabytes, so memory stays bounded whatever the batch holds; one very long text
-is a slice of its own. Within a slice every step is one pass over an array:
+Texts reach Python in Arrow batches. A batch is cut into slices that fit the
+processor's cache, so memory stays bounded whatever the batch holds; one very long
+text is a slice of its own. Within a slice every step is one pass over an array:
 there is no loop over words.
 """
 
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 128 << 10
 SLICE_ROWS = 1 << 16
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C13  # odd, so it has an inverse modulo 2**64
@@ -124,18 +124,29 @@ def spans(part: Slice, solid: np.ndarray | None = None) -> tuple[np.ndarray, np.
     return start, end, np.searchsorted(part.offsets, start, side="right") - 1
 
 
-def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = True) -> np.ndarray:
-    """A 64-bit hash of each non-empty byte range; ``lower`` folds A-Z to a-z."""
+def running_sums(data: np.ndarray, lower: bool = True) -> np.ndarray:
+    """Sums from which :func:`range_hashes` gets any byte range; ``lower`` folds A-Z to a-z."""
     n = len(data)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((_LOWER_CODES if lower else _CODES)[data] * powers(_BASE, n)[:n], out=sums[1:])
-    return mix((sums[end] - sums[start]) * powers(_INVERSE, n + 1)[start])
+    return sums
+
+
+def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty byte range."""
+    return mix((sums[end] - sums[start]) * powers(_INVERSE, len(sums))[start])
+
+
+def all_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """The same hash for the ``size`` bytes from every position on."""
+    n = len(sums) - size
+    return mix((sums[size:] - sums[:n]) * powers(_INVERSE, len(sums))[:n])
 
 
 def words(part: Slice, solid: np.ndarray | None = None) -> Words:
     """The words of a slice, hashed with A-Z folded to a-z."""
     start, end, row = spans(part, solid)
-    return Words(start, end, row, range_hashes(part.data, start, end))
+    return Words(start, end, row, range_hashes(running_sums(part.data), start, end))
 
 
 def bare(part: Slice) -> np.ndarray:

@@ -8,12 +8,25 @@ cuts its lineage, keeps column pruning, and survives a lost executor.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stopwise.session import scratch_path
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once and read back from shared storage."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``df`` less the rows whose ``key`` is in the one column of ``keys``; rows without a key stay.
+
+    The keys are broadcast if their counted number allows it, so that texts are not shuffled.
+    """
+    keys = stored(keys.toDF("_gone").where("_gone IS NOT NULL").distinct(), "gone")
+    small = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return df.join(small, df[key] == small["_gone"], "left_anti")

@@ -36,7 +36,7 @@ WEIGHTS: dict[str, dict[str, float]] = {
 }
 MAX_EPOCHS = 2
 SEED = 17
-SLICES = 4096
+SLICES = 256
 MAX_BROADCAST_LEAVES = 100_000
 
 

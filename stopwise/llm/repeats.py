@@ -33,8 +33,8 @@ from stopwise.llm.arrays import Slice, all_hashes, range_hashes, running_sums, s
 from stopwise.llm.storage import stored
 
 LENGTH = 50
-GRAM = 16
-# Digits or keys are broadcast up to this number (40 MB); beyond it a shuffle join takes over.
+GRAM = 20
+# Runs or keys are broadcast up to this number (80 MB); beyond it a shuffle join takes over.
 MAX_BROADCAST = 5_000_000
 
 
@@ -77,16 +77,17 @@ def _settled(key: np.ndarray, content: np.ndarray) -> np.ndarray:
     return out
 
 
-def _entries(rows: DataFrame, length: int, digits: DataFrame | None) -> DataFrame:
-    """Runs of all texts, or single windows of the given digits: ``key``, ``start``, ``count``, ``digit``, ``content``.
+def _entries(rows: DataFrame, length: int, owners: DataFrame | None) -> DataFrame:
+    """Runs of all texts, or single windows of the runs in ``owners``: ``key``, ``start``, ``count``, ``digit``, ``content``.
 
     An entry that is repeated for sure has a null ``content``; its digit is then arbitrary.
     """
     few = None
-    if digits is not None and digits.count() <= MAX_BROADCAST:
-        few = np.sort(digits.toPandas()["digit"].to_numpy(dtype=np.int64).view(np.uint64))
+    if owners is not None and owners.count() <= MAX_BROADCAST:
+        few = owners.select("content", "key").toPandas().to_numpy(dtype=np.int64).reshape(-1, 2)
+        few = few[np.argsort(few[:, 0].astype(np.uint64))]
     shared = rows.sparkSession.sparkContext.broadcast(few)
-    single = digits is not None
+    single = owners is not None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,8 +97,9 @@ def _entries(rows: DataFrame, length: int, digits: DataFrame | None) -> DataFram
                 row, start, count, digit, content, sums = runs(part, length)
                 keep = known[part.first + row]
                 if single and shared.value is not None and len(row):
-                    at = np.minimum(np.searchsorted(shared.value, digit), len(shared.value) - 1)
-                    keep &= (shared.value[at] == digit) if len(shared.value) else False
+                    wanted, owner = shared.value[:, 0].astype(np.uint64), shared.value[:, 1]
+                    at = np.minimum(np.searchsorted(wanted, content), len(wanted) - 1)
+                    keep &= (wanted[at] == content) & (owner[at] == keys[part.first + row]) if len(wanted) else False
                 row, start, count, digit, content = (x[keep] for x in (row, start, count, digit, content))
                 if single:
                     start = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -130,7 +132,7 @@ def _entries(rows: DataFrame, length: int, digits: DataFrame | None) -> DataFram
                 )
 
     found = rows.mapInArrow(run, "key bigint, start int, count int, digit bigint, content bigint")
-    return found.join(digits, "digit", "left_semi") if single and few is None else found
+    return found.join(owners, "digit", "left_semi") if single and few is None else found
 
 
 def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
@@ -142,9 +144,10 @@ def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
         .withColumn("mixed", (F.min("content").over(digit) != F.max("content").over(digit)) & (F.min("key").over(digit) != F.max("key").over(digit)))
         .where("content IS NULL OR key > first OR mixed")
     )
-    judged = stored(judged.select("key", "start", "count", "digit", (F.col("content").isNull() | F.expr("key > first")).alias("whole"), "mixed"), "runs")
-    digits = stored(judged.where("mixed").select("digit").distinct(), "digits")
-    windows = _entries(rows, length, digits).withColumn("first", F.min("key").over(Window.partitionBy("digit", "content")))
+    judged = stored(judged.select("key", "start", "count", "digit", "content", (F.col("content").isNull() | F.expr("key > first")).alias("whole"), "mixed"), "runs")
+    # Later copies of a run are settled, so its first owner stands for all of them.
+    owners = stored(judged.where("mixed AND NOT whole").select("digit", "content", "key").distinct(), "owners")
+    windows = _entries(rows, length, owners).withColumn("first", F.min("key").over(Window.partitionBy("digit", "content")))
     edges = windows.where("content IS NULL OR key > first").select("key", "start", "count")
     return judged.where("whole").select("key", "start", "count").unionByName(edges)
 

@@ -21,7 +21,7 @@ from stopwise.functions.geometry import area_centroid, bbox, parse_geometry
 from stopwise.operators import spatial
 from stopwise.operators.stats import exact_quantiles
 from stopwise.plans.cache import reuse
-from stopwise.session import materialize
+from stopwise.session import materialize, written
 from stopwise.sources.tables import read_table
 
 CENSUS_COLUMNS = ["a", "q", "t", "dw", "hh", "id", "pop", "name", "rgid", "rpid", "ruid", "rguid"]
@@ -142,8 +142,8 @@ def clipped_moments(subjects: DataFrame, mask: DataFrame, key: str = "id") -> Da
     return sums.select(
         key,
         F.col("_a").alias("clip_area"),
-        (F.col("_ox") + F.col("_mx") / F.col("_a")).alias("clip_cx"),
-        (F.col("_oy") + F.col("_my") / F.col("_a")).alias("clip_cy"),
+        (F.col("_ox") + F.try_divide("_mx", "_a")).alias("clip_cx"),
+        (F.col("_oy") + F.try_divide("_my", "_a")).alias("clip_cy"),
     )
 
 
@@ -173,7 +173,7 @@ def census_table_for(spark: SparkSession, base: str) -> DataFrame:
 
 def census_table(spark: SparkSession, base: str) -> DataFrame:
     """Clip census areas to the municipal boundaries; centroid and area of the cut shape."""
-    return census_table_for(spark, base)
+    return written(census_table_for(spark, base), "census-table")
 
 
 def high_population(census: DataFrame, q: float = 0.75) -> DataFrame:

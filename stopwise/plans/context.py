@@ -65,7 +65,7 @@ def one_hot_features(spark: SparkSession, base: str) -> DataFrame:
 
 # Classes for zone titles, chosen by keyword in the title (first match wins).
 ZONE_CLASSES = [
-    ("residential", ["residential", "dwelling", "housing"]),
+    ("residential", ["residential", "dwelling", "housing", "family"]),
     ("commercial", ["commercial", "retail", "office", "mixed"]),
     ("industrial", ["industrial", "employment", "light industry"]),
 ]
@@ -120,6 +120,8 @@ POI_WEIGHTS = {
     "optometrist": (0.5, 0.25),
     "physiotherapist": (0.5, 0.25),
 }
+# Weights of a facility whose type is missing or not listed.
+OTHER_POI_WEIGHTS = (0.5, 0.5)
 POI_RADIUS_M = 1000.0
 
 
@@ -130,7 +132,8 @@ def weighted_poi_score(spark: SparkSession, base: str) -> DataFrame:
     sc = facilities.school_targets(spark, base).select(F.lit("school").alias("ptype"), "longitude", "latitude")
     weights = spark.createDataFrame([(k, a, b) for k, (a, b) in POI_WEIGHTS.items()],
                                     "ptype string, normal double, crisis double")
-    pois = features.utm(hc.unionByName(sc), x="rx", y="ry").join(F.broadcast(weights), "ptype")
+    pois = features.utm(hc.unionByName(sc), x="rx", y="ry").join(F.broadcast(weights), "ptype", "left")
+    pois = pois.fillna(dict(zip(("normal", "crisis"), OTHER_POI_WEIGHTS)))
     stops = features.stops_for(spark, base)
     out = None
     for period in ("normal", "crisis"):

@@ -17,7 +17,7 @@ from stopwise.functions import crs
 from stopwise.functions.geometry import area_centroid, parse_geometry
 from stopwise.operators.spatial import nearest_k
 from stopwise.plans.cache import reuse
-from stopwise.session import materialize
+from stopwise.session import materialize, written
 from stopwise.sources.tables import read_table
 
 BASE_LAYER = 9
@@ -120,7 +120,7 @@ def demand_for(spark: SparkSession, base: str) -> DataFrame:
 
 def demand_table(spark: SparkSession, base: str) -> DataFrame:
     """Base demand areas with every other layer's nearest score within 10 km."""
-    return demand_for(spark, base)
+    return written(demand_for(spark, base), "demand-table")
 
 
 def demand_layer_report(demand: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions import crs
 from stopwise.plans.cache import reuse
-from stopwise.session import materialize
+from stopwise.session import materialize, scratch_path
 from stopwise.sources.tables import read_table
 
 # The study box: lon -123.45 to -123.30, lat 48.40 to 48.50, edges included.
@@ -169,7 +169,8 @@ def healthcare_for(spark: SparkSession, base: str) -> DataFrame:
 
 def facility_tables(spark: SparkSession, base: str) -> DataFrame:
     """Healthcare and school facilities: kind, key, type, name, degrees."""
-    return healthcare_for(spark, base).unionByName(schools_table(schools_for(spark, base)))
+    paths = write_facility_tables(spark, base, scratch_path(spark, "facilities"))
+    return spark.read.parquet(paths["healthcare"]).unionByName(spark.read.parquet(paths["schools"]))
 
 
 def write_facility_tables(spark: SparkSession, base: str, out: str) -> dict[str, str]:

@@ -31,7 +31,7 @@ from stopwise.plans import census as census_plan
 from stopwise.plans import demand as demand_plan
 from stopwise.plans import facilities, network
 from stopwise.plans.cache import reuse
-from stopwise.session import materialize
+from stopwise.session import materialize, scratch_path, written
 
 RADII_M = (500, 1000, 2000)
 DENSITY_RADIUS_M = 1000.0
@@ -284,13 +284,14 @@ def stop_features_for(spark: SparkSession, base: str) -> DataFrame:
 
 def stop_features(spark: SparkSession, base: str) -> DataFrame:
     """The 31-column stop feature table with the demand-based ridership label."""
-    return stop_features_for(spark, base)
+    out = write_stop_features(spark, base, scratch_path(spark, "stop-features"))
+    return spark.read.parquet(f"{out}/stop_features")
 
 
 def stop_features_access(spark: SparkSession, base: str) -> DataFrame:
     """The 32-column variant with the nearest DAUID and the accessibility label."""
     return reuse(spark, base, "stop_features_access",
-                 lambda: materialize(build_stop_features(spark, base, "access")))
+                 lambda: written(build_stop_features(spark, base, "access"), "stop-features-access"))
 
 
 def write_stop_features(spark: SparkSession, base: str, out: str) -> str:

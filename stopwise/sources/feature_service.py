@@ -45,11 +45,13 @@ def page_url(base: str, offset: int, page_size: int, where: str = "1=1", out_sr:
     return f"{base.rstrip('/')}/query?{query}"
 
 
-def iterate_pages(base: str, fetch: Callable[[str], tuple[int, str]], page_size: int = 1000,
-                  max_pages: int = 100_000) -> Iterator[tuple[str, int, int, str]]:
-    """Pages of one layer until the service says the transfer is complete."""
+def iterate_pages(base: str, fetch: Callable[[str], tuple[int, str]], page_size: int = 1000) -> Iterator[tuple[str, int, int, str]]:
+    """Pages of one layer until the service says the transfer is complete.
+
+    A page that promises more but holds no features would be asked for for ever; it is an error.
+    """
     offset = 0
-    for _ in range(max_pages):
+    while True:
         url = page_url(base, offset, page_size)
         status, body = fetch(url)
         yield url, offset, status, body
@@ -59,7 +61,9 @@ def iterate_pages(base: str, fetch: Callable[[str], tuple[int, str]], page_size:
             doc = None
         if not isinstance(doc, dict) or not doc.get("exceededTransferLimit"):
             return
-        offset += len(doc.get("features") or []) or page_size
+        if not doc.get("features"):
+            raise ValueError(f"{url}: more pages are promised, but this one is empty")
+        offset += len(doc["features"])
 
 
 class _LayerPartition(InputPartition):

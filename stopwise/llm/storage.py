@@ -13,13 +13,21 @@ from pyspark.sql import functions as F
 from stopwise.session import scratch_path
 
 MAX_BROADCAST_KEYS = 2_000_000
+# Lets Spark delete a query's shuffle files as soon as the query has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once and read back from shared storage."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` computed once and read back from shared storage; its shuffle files are freed."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -15,10 +15,11 @@ Equal sets are merged first. How the rest is joined depends on the set's size:
 The boundary is the largest size at which listing subsets writes no more keys than
 blocks do, plus the shingles that a comparison has to read again.
 
-Lists are scanned in two passes. First every owner is compared with the list's most
-connected owner. Then only owners that are still in different components are compared,
-and only if a 256-bit parity sketch, which never exceeds the true difference, allows a
-link. Comparisons are exact, on the whole sets.
+Lists are scanned in three passes. The centre of a list is its most connected owner. First
+every owner is compared with the best connected of its centres, then with those of its
+centres that are still in another component, and last with any such owner of its lists.
+Only pairs are compared whose 256-bit parity sketches, which never exceed the true
+difference, allow a link. Comparisons are exact, on the whole sets.
 
 Defined cases: a null text or one without words has no shingles and links with nothing.
 A text with fewer words than a shingle is one shingle. Rows may repeat a key or lack it;
@@ -210,6 +211,8 @@ def compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str, siz
     pairs = pairs.join(side("a"), "a").join(side("b"), "b")
     pairs = pairs.where(f"{100 + percent} * (a_n + b_n - ({differ})) >= 2 * {least} AND 100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
     pairs = stored(pairs.select("a", "b", "a_n", "b_n"), "pairs")
+    if pairs.isEmpty():
+        return pairs.select("a", "b")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     few = np.sort(wanted.toPandas()["node"].to_numpy(dtype=np.int64)) if wanted.count() <= MAX_BROADCAST_NODES else None
     shared = docs.sparkSession.sparkContext.broadcast(few)
@@ -233,6 +236,10 @@ def compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str, siz
     return both.where(f"{100 + percent} * size(array_intersect(sa, sb)) >= {least}").select("a", "b")
 
 
+def _ordered(spokes: DataFrame) -> DataFrame:
+    return spokes.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per input row: key, ``n_shingles`` and ``component_id``, the smallest key in its component."""
     plan = Plan(percent)
@@ -252,10 +259,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     shared = blocks.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("key")
     lists = stored(blocks.join(shared, "key").distinct(), "lists")
     weight = lists.groupBy("node").agg(F.count("*").alias("weight"))
-    centre = lists.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).getField("node").alias("centre"))
-    lists = stored(lists.join(centre, "key"), "centred")
-    near = lists.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    links = stored(links.unionByName(compared(near, nodes, docs, text, size, percent)), "first-links")
+    centre = lists.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", F.col("node").alias("centre"))).alias("c"))
+    lists = stored(lists.join(centre.select("key", "c.*"), "key"), "centred")
+    spokes = stored(lists.where("node != centre").select("node", "centre", "weight").distinct(), "spokes")
+    best = spokes.groupBy("node").agg(F.max(F.struct("weight", "centre")).getField("centre").alias("centre"))
+    links = stored(links.unionByName(compared(_ordered(best), nodes, docs, text, size, percent)), "first-links")
+    roots = connected(links)
+    other = spokes.join(roots, "node", "left").join(roots.toDF("centre", "centre_root"), "centre", "left")
+    other = other.where("coalesce(root, node) != coalesce(centre_root, centre)")
+    links = stored(links.unionByName(compared(_ordered(other), nodes, docs, text, size, percent)), "second-links")
 
     # What is still apart: other owners of the same list in different components.
     rest = lists.where("node != centre").join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -18,8 +18,9 @@ blocks do, plus the shingles that a comparison has to read again.
 Lists are scanned in three passes. The centre of a list is its most connected owner. First
 every owner is compared with the best connected of its centres, then with those of its
 centres that are still in another component, and last with any such owner of its lists.
-Only pairs are compared whose 256-bit parity sketches, which never exceed the true
-difference, allow a link. Comparisons are exact, on the whole sets.
+Only pairs are compared whose parity sketches allow a link: first of 256 bits, then of at
+least a bit per shingle. Sketches never differ by more than the sets do, so no link is lost.
+Comparisons are exact, on the whole sets.
 
 Defined cases: a null text or one without words has no shingles and links with nothing.
 A text with fewer words than a shingle is one shingle. Rows may repeat a key or lack it;
@@ -30,6 +31,7 @@ Extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import comb
 
 import numpy as np
@@ -45,6 +47,8 @@ TOKEN_BITS = 48
 CLASS_WIDTH = 1.6
 # Nodes to compare are broadcast up to this number (40 MB); beyond it their sets are joined by shuffle.
 MAX_BROADCAST_NODES = 5_000_000
+# Keys are matched in so many passes, which divides the disk that their shuffles take.
+KEY_PASSES = 2
 _SKETCH = ("s0", "s1", "s2", "s3")
 
 
@@ -162,6 +166,22 @@ def subset_keys(size: np.ndarray, start: np.ndarray, token: np.ndarray, plan: Pl
                 yield np.repeat(own, n), mix((total[:, None] - values).ravel() ^ seed), n <= m
 
 
+def wide_sketches(row: np.ndarray, token: np.ndarray, size: np.ndarray) -> pa.Array:
+    """Per set the parities of its shingles by hash, as words; their number is a power of two, at least a bit per shingle."""
+    bits = 1 << np.ceil(np.log2(np.maximum(size, 256))).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(bits)])
+    at = ends[row] + (mix(token) & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(at, minlength=ends[-1]) & 1).astype(np.uint8)
+    return pa.ListArray.from_arrays(pa.array((ends >> 6).astype(np.int32)), pa.array(np.packbits(odd, bitorder="little").view(np.int64)))
+
+
+def _wide_difference(a: str, b: str) -> str:
+    """SQL for the number of bits in which two wide sketches differ; one of twice the width is folded."""
+    words = f"least(size({a}), size({b}))"
+    fold = lambda x: f"if(size({x}) > {words}, zip_with(slice({x}, 1, {words}), slice({x}, {words} + 1, {words}), (p, q) -> p ^ q), {x})"
+    return f"aggregate(zip_with({fold(a)}, {fold(b)}, (p, q) -> bit_count(p ^ q)), 0, (s, x) -> s + x)"
+
+
 def profile(docs: DataFrame, key: str, text: str, size: int, plan: Plan) -> DataFrame:
     """Per row: key, set size, fingerprint ``node``, parity sketch and the keys to join on."""
     rows = docs.select(docs[key].alias("id"), docs[text].alias("text"))
@@ -186,12 +206,13 @@ def profile(docs: DataFrame, key: str, text: str, size: int, plan: Plan) -> Data
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first, n), pa.array(count), pa.array(node.view(np.int64))]
                     + [pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(4)]
+                    + [wide_sketches(row, token, count)]
                     + [_lists(found, n) for found in (blocks, low, high)],
-                    names=["id", "n", "node", *_SKETCH, "blocks", "low", "high"],
+                    names=["id", "n", "node", *_SKETCH, "wide", "blocks", "low", "high"],
                 )
 
     schema = f"id {kind}, n bigint, node bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint"
-    return rows.mapInArrow(run, f"{schema}, blocks array<bigint>, low array<bigint>, high array<bigint>")
+    return rows.mapInArrow(run, f"{schema}, wide array<bigint>, blocks array<bigint>, low array<bigint>, high array<bigint>")
 
 
 def _lists(found: list[tuple[np.ndarray, np.ndarray]], n: int) -> pa.Array:
@@ -205,11 +226,12 @@ def _lists(found: list[tuple[np.ndarray, np.ndarray]], n: int) -> pa.Array:
 
 def compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """The linked ones among ``pairs`` (``a``, ``b``), by exact comparison of their sets."""
-    side = lambda c: nodes.select(F.col("node").alias(c), *[F.col(x).alias(f"{c}_{x}") for x in ("n", *_SKETCH)])
+    side = lambda c: nodes.select(F.col("node").alias(c), *[F.col(x).alias(f"{c}_{x}") for x in ("n", "wide", *_SKETCH)])
     differ = " + ".join(f"bit_count(a_{s} ^ b_{s})" for s in _SKETCH)
     least = f"{percent} * (a_n + b_n)"
     pairs = pairs.join(side("a"), "a").join(side("b"), "b")
     pairs = pairs.where(f"{100 + percent} * (a_n + b_n - ({differ})) >= 2 * {least} AND 100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
+    pairs = pairs.where(f"{100 + percent} * (a_n + b_n - {_wide_difference('a_wide', 'b_wide')}) >= 2 * {least}")
     pairs = stored(pairs.select("a", "b", "a_n", "b_n"), "pairs")
     if pairs.isEmpty():
         return pairs.select("a", "b")
@@ -245,7 +267,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     plan = Plan(percent)
     rows = stored(profile(docs, key, text, size, plan), "profile")
     nodes = stored(
-        rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), *[F.max(c).alias(c) for c in ("n", *_SKETCH)]), "nodes"
+        rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), *[F.max(c).alias(c) for c in ("n", "wide", *_SKETCH)]), "nodes"
     )
 
     # Small sets: everyone who has a subset links to its first owner of the smaller size.
@@ -256,8 +278,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
 
     # Large sets: inverted lists of blocks with more than one distinct owner.
     blocks = rows.select("node", F.explode("blocks").alias("key"))
-    shared = blocks.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("key")
-    lists = stored(blocks.join(shared, "key").distinct(), "lists")
+    passes = []
+    for part in range(KEY_PASSES):
+        some = blocks.where(f"pmod(key, {KEY_PASSES}) = {part}")
+        shared = some.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("key")
+        passes.append(stored(some.join(shared, "key").distinct(), "lists"))
+    lists = reduce(DataFrame.unionByName, passes)
     weight = lists.groupBy("node").agg(F.count("*").alias("weight"))
     centre = lists.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", F.col("node").alias("centre"))).alias("c"))
     lists = stored(lists.join(centre.select("key", "c.*"), "key"), "centred")
@@ -272,9 +298,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     # What is still apart: other owners of the same list in different components.
     rest = lists.where("node != centre").join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = rest.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("key")
-    rest = rest.join(apart, "key").join(nodes.drop("id"), "node").select("key", "node", "root", "n", *_SKETCH)
+    rest = rest.join(apart, "key").join(nodes.drop("id"), "node").select("key", "node", "root", "n", "wide", *_SKETCH)
     differ = " + ".join(f"bit_count(l.{s} ^ r.{s})" for s in _SKETCH)
-    possible = F.expr(f"l.key = r.key AND l.node < r.node AND l.root != r.root AND {100 + percent} * (l.n + r.n - ({differ})) >= {2 * percent} * (l.n + r.n)")
+    bound = f"{100 + percent} * (l.n + r.n - ({{}})) >= {2 * percent} * (l.n + r.n)"
+    possible = F.expr(
+        f"l.key = r.key AND l.node < r.node AND l.root != r.root AND 100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n) "
+        f"AND {bound.format(differ)} AND {bound.format(_wide_difference('l.wide', 'r.wide'))}"
+    )
     rest = stored(rest, "apart")
     far = rest.alias("l").join(rest.alias("r"), possible).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
     links = links.unionByName(compared(far, nodes, docs, text, size, percent))

@@ -34,8 +34,9 @@ from stopwise.llm.storage import stored
 
 LENGTH = 50
 GRAM = 20
-# Runs or keys are broadcast up to this number (80 MB); beyond it a shuffle join takes over.
+# Keys are broadcast up to this number (40 MB); beyond it a shuffle join takes over.
 MAX_BROADCAST = 5_000_000
+ENTRY = "key bigint, start int, count int, digit bigint, content bigint"
 
 
 def runs(part: Slice, length: int) -> tuple[np.ndarray, ...]:
@@ -77,77 +78,102 @@ def _settled(key: np.ndarray, content: np.ndarray) -> np.ndarray:
     return out
 
 
-def _entries(rows: DataFrame, length: int, owners: DataFrame | None) -> DataFrame:
-    """Runs of all texts, or single windows of the runs in ``owners``: ``key``, ``start``, ``count``, ``digit``, ``content``.
+def _sent(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Entries of one batch, given as key, start, count, digit and content.
 
     An entry that is repeated for sure has a null ``content``; its digit is then arbitrary.
     """
-    few = None
-    if owners is not None and owners.count() <= MAX_BROADCAST:
-        few = owners.select("content", "key").toPandas().to_numpy(dtype=np.int64).reshape(-1, 2)
-        few = few[np.argsort(few[:, 0].astype(np.uint64))]
-    shared = rows.sparkSession.sparkContext.broadcast(few)
-    single = owners is not None
+    if not parts:
+        return
+    key, start, count, digit, content = (np.concatenate(x) for x in zip(*parts))
+    done = _settled(key, content)
+    # Neighbouring entries that are settled leave as one.
+    joined = np.zeros(len(key), dtype=bool)
+    joined[1:] = done[1:] & done[:-1] & (key[1:] == key[:-1]) & (start[1:] == start[:-1] + count[:-1])
+    first = np.flatnonzero(~joined)
+    count = np.add.reduceat(count, first) if len(first) else count
+    key, start, done, content = key[first], start[first], done[first], content[first]
+    digit = np.where(done, content, digit[first])
+    for at in range(0, len(key), 200_000):
+        some = slice(at, at + 200_000)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(key[some]),
+                pa.array(start[some].astype(np.int32)),
+                pa.array(count[some].astype(np.int32)),
+                pa.array(digit[some].view(np.int64)),
+                pa.array(content[some].view(np.int64), mask=done[some]),
+            ],
+            names=["key", "start", "count", "digit", "content"],
+        )
+
+
+def _all_runs(rows: DataFrame, length: int) -> DataFrame:
+    """Runs of all texts: ``key``, ``start``, ``count``, ``digit``, ``content``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, known = _keys(batch.column(0))
             parts = []
             for part in slices(batch.column(1)):
-                row, start, count, digit, content, sums = runs(part, length)
+                row, start, count, digit, content, _ = runs(part, length)
                 keep = known[part.first + row]
-                if single and shared.value is not None and len(row):
-                    wanted, owner = shared.value[:, 0].astype(np.uint64), shared.value[:, 1]
-                    at = np.minimum(np.searchsorted(wanted, content), len(wanted) - 1)
-                    keep &= (wanted[at] == content) & (owner[at] == keys[part.first + row]) if len(wanted) else False
                 row, start, count, digit, content = (x[keep] for x in (row, start, count, digit, content))
-                if single:
-                    start = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    row, digit = np.repeat(row, count), np.repeat(digit, count)
-                    count = np.ones(len(row), np.int64)
-                    content = range_hashes(sums, start, start + length)
                 parts.append((keys[part.first + row], start - part.offsets[row], count, digit, content))
-            if not parts:
-                continue
-            key, start, count, digit, content = (np.concatenate(x) for x in zip(*parts))
-            done = _settled(key, content)
-            # Neighbouring entries that are settled leave as one.
-            joined = np.zeros(len(key), dtype=bool)
-            joined[1:] = done[1:] & done[:-1] & (key[1:] == key[:-1]) & (start[1:] == start[:-1] + count[:-1])
-            first = np.flatnonzero(~joined)
-            count = np.add.reduceat(count, first) if len(first) else count
-            key, start, done, content = key[first], start[first], done[first], content[first]
-            digit = np.where(done, content, digit[first])
-            for at in range(0, len(key), 200_000):
-                some = slice(at, at + 200_000)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(key[some]),
-                        pa.array(start[some].astype(np.int32)),
-                        pa.array(count[some].astype(np.int32)),
-                        pa.array(digit[some].view(np.int64)),
-                        pa.array(content[some].view(np.int64), mask=done[some]),
-                    ],
-                    names=["key", "start", "count", "digit", "content"],
-                )
-
-    found = rows.mapInArrow(run, "key bigint, start int, count int, digit bigint, content bigint")
-    return found.join(owners, "digit", "left_semi") if single and few is None else found
+            yield from _sent(parts)
+
+    return rows.mapInArrow(run, ENTRY)
+
+
+def _single_windows(rows: DataFrame, length: int, owned: DataFrame) -> DataFrame:
+    """The windows of the runs in ``owned``, in the same columns; a window's digit is its content.
+
+    Runs meet their text by key before they are taken apart, so only their own windows are sent.
+    """
+    lists = owned.groupBy("key").agg(F.collect_set(F.struct("start", "count", "content")).alias("runs"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, _ = _keys(batch.column(0))
+            ends = batch.column(2).offsets.to_numpy()
+            starts, counts, contents = (x.to_numpy() for x in batch.column(2).values.flatten())
+            parts = []
+            for part in slices(batch.column(1)):
+                n = len(part.offsets) - 1
+                own = ends[part.first : part.first + n + 1]
+                row = np.repeat(np.arange(n), np.diff(own))
+                start, count, content = (x[own[0] : own[-1]] for x in (starts, counts, contents))
+                start, count = start + part.offsets[row], count.astype(np.int64)
+                sums = running_sums(part.data, lower=False)
+                # Where a key repeats with another text, each text takes only the runs that it has.
+                fits = np.flatnonzero(start + count + length - 1 <= part.offsets[row + 1])
+                row, start, count, content = row[fits], start[fits], count[fits], content[fits]
+                same = range_hashes(sums, start, start + count + length - 1) + count.astype(np.uint64) == content.view(np.uint64)
+                row, start, count = row[same], start[same], count[same]
+                order = np.argsort(start)
+                row, start, count = row[order], start[order], count[order]
+                start = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                row = np.repeat(row, count)
+                window = range_hashes(sums, start, start + length)
+                parts.append((keys[part.first + row], start - part.offsets[row], np.ones(len(row), np.int64), window, window))
+            yield from _sent(parts)
+
+    return rows.join(lists, "key").select("key", "text", "runs").mapInArrow(run, ENTRY)
 
 
 def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
     """``key``, ``start`` and ``count`` of runs of windows that an earlier document has."""
     digit = Window.partitionBy("digit")
     judged = (
-        _entries(rows, length, None)
+        _all_runs(rows, length)
         .withColumn("first", F.min("key").over(Window.partitionBy("digit", "content")))
         .withColumn("mixed", (F.min("content").over(digit) != F.max("content").over(digit)) & (F.min("key").over(digit) != F.max("key").over(digit)))
         .where("content IS NULL OR key > first OR mixed")
     )
     judged = stored(judged.select("key", "start", "count", "digit", "content", (F.col("content").isNull() | F.expr("key > first")).alias("whole"), "mixed"), "runs")
     # Later copies of a run are settled, so its first owner stands for all of them.
-    owners = stored(judged.where("mixed AND NOT whole").select("digit", "content", "key").distinct(), "owners")
-    windows = _entries(rows, length, owners).withColumn("first", F.min("key").over(Window.partitionBy("digit", "content")))
+    windows = _single_windows(rows, length, judged.where("mixed AND NOT whole"))
+    windows = windows.withColumn("first", F.min("key").over(Window.partitionBy("digit", "content")))
     edges = windows.where("content IS NULL OR key > first").select("key", "start", "count")
     return judged.where("whole").select("key", "start", "count").unionByName(edges)
 

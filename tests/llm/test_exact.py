@@ -84,7 +84,9 @@ def test_components_by_contraction_and_in_one_task(spark):
     assert sets(40) == sets(10_000) == [list(range(301)), list(range(1000, 1200))]
 
 
-def test_repeats(spark, texts):
+@pytest.mark.parametrize("limit", [repeats.MAX_BROADCAST, 0])
+def test_repeats(spark, texts, monkeypatch, limit):
+    monkeypatch.setattr(repeats, "MAX_BROADCAST", limit)
     first = {}
     coded = [(i, (t or "").encode()) for i, t in texts]
     for key, data in coded:

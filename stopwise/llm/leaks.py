@@ -5,7 +5,9 @@ words inside a sentence) turn into typed placeholders, the rest into lower case
 without punctuation. Windows of template words are joined by hash with those of
 the benchmark. A document leaks an item if enough of the item's windows occur in
 it and the placeholders agree: one value of the item always meets the same value
-in the document, as in "Anna has 3 apples" against "Omar has 7 apples".
+in the document, as in "Anna has 3 apples" against "Omar has 7 apples". Values are
+compared within one occurrence of the item, so a document that has it twice, with
+other values each time, leaks it too.
 
 Texts are read once. Each task keeps only windows whose hash passes a bitmap of
 the benchmark's hashes, 4 MB per window size whatever the size of the benchmark; the real match is a
@@ -39,6 +41,9 @@ UNITS = (
 ).split()
 NUMBER, UNIT, NAME = (np.uint64(0x51ED270B0B5D1F17 * k & (1 << 64) - 1) for k in (1, 3, 5))
 MAP_BITS = 22
+# An occurrence of an item holds the matches that are shifted by the same number of words, or by about
+# the same where words were added or left out: shifts are grouped by these widths, from two starting points.
+SHIFTS = (16, 64)
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[ord(c) for c in ".!?:;\n"]] = True
@@ -139,29 +144,37 @@ def find_leaks(
     totals = asked.groupBy("item").agg(F.count_distinct("item_place").alias("item_windows"))
     seen = template_windows(docs, key, text, bitmaps(asked)).withColumnRenamed("id", "doc")
     met = seen.join(asked, "window").where("doc IS NOT NULL")
+    shift = F.col("place") - F.col("item_place")
+    groups = [(0, F.lit(0)), (1, shift), *((w + k, F.floor((shift + k * w // 2) / w).cast("int")) for w in SHIFTS for k in (0, 1))]
+    met = met.withColumn("occurrence", F.explode(F.array(*[F.struct(F.lit(n).alias("width"), at.alias("at")) for n, at in groups])))
     # One row per pair of values that stand in the same slot; item value 0 stands for the window itself.
     pairs = F.expr(
         "concat(array(struct(0L AS a, 0L AS b)), filter(zip_with(item_slots, slots, (a, b) -> struct(a AS a, b AS b)), p -> p.a != 0))"
     )
-    values = met.select("doc", "item", "item_place", F.explode(pairs).alias("pair")).select("doc", "item", "item_place", "pair.*")
-    values = values.groupBy("doc", "item", "a").agg(
-        F.count_distinct("item_place").alias("places"), F.min("b").alias("low"), F.max("b").alias("high")
-    )
-    found = values.groupBy("doc", "item").agg(
+    one = ["doc", "item", "occurrence"]
+    values = met.select(*one, "item_place", F.explode(pairs).alias("pair")).select(*one, "item_place", "pair.*")
+    values = values.groupBy(*one, "a").agg(F.count_distinct("item_place").alias("places"), F.min("b").alias("low"), F.max("b").alias("high"))
+    found = values.groupBy(*one).agg(
         F.max(F.when(F.col("a") == 0, F.col("places"))).alias("n_windows"),
         F.sum((F.col("a") != 0).cast("long")).alias("n_values"),
         F.sum(((F.col("a") != 0) & (F.col("low") != F.col("high"))).cast("long")).alias("n_conflicts"),
         F.sum(((F.col("a") != 0) & (F.col("low") == F.col("high")) & (F.col("a") != F.col("low"))).cast("long")).alias("n_changed"),
     )
     found = found.join(totals, "item").where(f"n_windows >= least({MIN_WINDOWS}, item_windows) AND 4 * n_conflicts <= n_values")
-    return found.select(
-        F.col("doc").alias(key),
-        F.col("item").alias(item),
-        "n_windows",
-        F.expr("n_windows / item_windows").alias("coverage"),
-        "n_values",
-        "n_changed",
-        "n_conflicts",
+    # The fullest occurrence is reported; among equals the one with the fewest conflicts, then changes.
+    best = F.expr("max(struct(n_windows, -n_conflicts AS agreed, -n_changed AS kept, n_values, item_windows))").alias("best")
+    return (
+        found.groupBy("doc", "item")
+        .agg(best)
+        .select(
+            F.col("doc").alias(key),
+            F.col("item").alias(item),
+            "best.n_windows",
+            F.expr("best.n_windows / best.item_windows").alias("coverage"),
+            "best.n_values",
+            F.expr("-best.kept").alias("n_changed"),
+            F.expr("-best.agreed").alias("n_conflicts"),
+        )
     )
 
 

@@ -141,6 +141,19 @@ def test_leaks_find_changed_values(spark):
     assert set(found) == {1, 2} and found[1].n_changed == 0 and found[2].n_changed == 3
 
 
+def test_leaks_judge_each_occurrence(spark):
+    # Made-up question, found as it is and again with other values; the second copy lacks a word.
+    item = "On Monday the farmer told Anna that 12 apples cost 30 cents and that Anna should buy 12 apples before noon today."
+    other = item.replace("Anna", "Omar").replace("12", "7").replace("30", "95").replace("On Monday", "Now")
+    # A phrase of the question that comes twice, with another number each time.
+    twice = "We saw that 4 boxes of red apples were sold at the market, then that 9 boxes of red apples were sold at the market."
+    docs = [(1, f"{item} {other}"), (2, f"{other} Some text. {item}"), (3, twice)]
+    benchmark = spark.createDataFrame([(9, item), (10, twice)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in leaks.find_leaks(table(spark, docs), benchmark).collect()}
+    assert set(found) == {(1, 9), (2, 9), (3, 10)}
+    assert {(r.n_changed, r.n_conflicts, r.coverage) for r in found.values()} == {(0, 0, 1.0)}
+
+
 def test_mixing_follows_weights(spark):
     docs = [(i, "word " * 20) for i in range(4000)]
     weights = {"_source": {"s0": 3.0, "s1": 1.0}}

@@ -154,6 +154,21 @@ def test_leaks_judge_each_occurrence(spark):
     assert {(r.n_changed, r.n_conflicts, r.coverage) for r in found.values()} == {(0, 0, 1.0)}
 
 
+def test_leaks_find_names_that_open_sentences(spark):
+    # Made-up questions with a name at the start of the text or of each sentence.
+    short = "Anna has 3 apples and buys 7 more at the market"
+    long = "Anna picks 3 red apples from the old tree. Ben takes some of them home to his mother. Anna eats one. How many are left on the table?"
+    docs = [
+        (1, short.replace("Anna", "Omar")),
+        (2, long.replace("Anna", "Omar").replace("Ben", "Lena").replace("3", "8")),
+        (3, "so " + short.replace("Anna", "Omar").replace("7", "9")),
+        (4, long.replace("How", "and how").replace("3", "8")),
+    ]
+    benchmark = spark.createDataFrame([(9, short), (10, long)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.n_changed) for r in leaks.find_leaks(table(spark, docs), benchmark).collect()}
+    assert found == {(1, 9, 1), (2, 10, 3), (3, 9, 2), (4, 10, 1)}
+
+
 def test_mixing_follows_weights(spark):
     docs = [(i, "word " * 20) for i in range(4000)]
     weights = {"_source": {"s0": 3.0, "s1": 1.0}}

@@ -14,9 +14,12 @@ Texts are read once. Each task keeps only windows whose hash passes a bitmap of
 the benchmark's hashes, 4 MB per window size whatever the size of the benchmark; the real match is a
 Spark hash join.
 
-Defined cases: null and empty texts leak nothing. Items with fewer than
-MIN_LITERALS words besides placeholders match nothing, as they would match
-anywhere. Repeated rows of one key count once. Extra columns are ignored.
+Windows with fewer than MIN_LITERALS words besides placeholders would match
+anywhere as templates, so they are compared as written: items dense in numbers and
+names are found as verbatim copies.
+
+Defined cases: null and empty texts leak nothing, and items with fewer than
+MIN_LITERALS words in all match nothing. Repeated rows of one key count once. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -46,8 +49,11 @@ MAP_BITS = 22
 # the same where words were added or left out: shifts are grouped by these widths, from two starting points.
 SHIFTS = (16, 64)
 
-# How a window is read: words that open a sentence as they are, or as names.
-PLAIN, NAMED = 1, 2
+# How an item is read: words that open a sentence as they are, or as names, or like the first but with
+# windows of too few literal words as written.
+PLAIN, NAMED, WRITTEN = 1, 2, 4
+# Keeps hashes of windows as written apart from those of templates.
+AS_WRITTEN = np.uint64(0x2545F4914F6CDD1D)
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[ord(c) for c in ".!?:;\n"]] = True
@@ -83,7 +89,7 @@ def templates(part: Slice) -> tuple[Words, Words, np.ndarray, np.ndarray]:
 
 
 def cut_windows(part: Slice, known: dict[int, np.ndarray] | None) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
-    """Per window size: row, hash, place, readings and placeholder values of windows with enough literal words.
+    """Per window size: row, hash, place, readings and placeholder values of windows.
 
     With the bitmaps ``known`` only windows that may be in the benchmark are kept. Without them the
     slice holds benchmark items; one shorter than WINDOW is a single window of its own length.
@@ -91,10 +97,11 @@ def cut_windows(part: Slice, known: dict[int, np.ndarray] | None) -> Iterator[tu
     """
     raw, template, slot, opening = templates(part)
     named = template._replace(hash=np.where(opening, NAME, template.hash))
+    written = raw._replace(hash=raw.hash ^ AS_WRITTEN)
     length = np.bincount(raw.row, minlength=len(part.offsets) - 1)
     value = raw.hash & ~np.uint64(1) | opening
     for size in range(MIN_LITERALS, WINDOW + 1) if known is None else known:
-        for reading, found, slots in ((PLAIN, template, slot), (NAMED, named, slot | opening)):
+        for reading, found, slots in ((PLAIN, template, slot), (NAMED, named, slot | opening), (WRITTEN, written, slot)):
             hashes, first = windows(found, size)
             if known is not None:
                 keep = known[size][hashes >> np.uint64(64 - MAP_BITS)]
@@ -104,11 +111,14 @@ def cut_windows(part: Slice, known: dict[int, np.ndarray] | None) -> Iterator[tu
             within = first[:, None] + np.arange(size)
             opens = opening[within].any(axis=1)
             keep = size - slots[within].sum(axis=1) >= MIN_LITERALS
-            # Without such a word both readings are the same window.
-            keep &= opens | (reading == PLAIN)
+            if reading == NAMED:
+                keep &= opens  # without such a word both readings are the same window
+            elif reading == WRITTEN:
+                keep = ~keep if known is None else np.ones(len(first), dtype=bool)
             hashes, first, within, opens = hashes[keep], first[keep], within[keep], opens[keep]
-            values = np.where(slots[within], value[within], np.uint64(0))
-            yield size, (raw.row[first], hashes, first - np.searchsorted(raw.row, raw.row[first]), np.where(opens, reading, PLAIN | NAMED), values)
+            values = np.where(slots[within] & (reading != WRITTEN), value[within], np.uint64(0))
+            readings = np.where(opens, PLAIN | WRITTEN, PLAIN | NAMED | WRITTEN) if reading == PLAIN else np.full(len(first), reading)
+            yield size, (raw.row[first], hashes, first - np.searchsorted(raw.row, raw.row[first]), readings, values)
 
 
 def template_windows(texts: DataFrame, key: str, text: str, known: dict[int, np.ndarray] | None = None) -> DataFrame:
@@ -154,7 +164,7 @@ def find_leaks(
         F.col("id").alias("item"), "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "readings"
     )
     # Windows are counted within one reading of the whole item.
-    reading = F.explode(F.expr(f"filter(array({PLAIN}, {NAMED}), r -> readings & r != 0)")).alias("reading")
+    reading = F.explode(F.expr(f"filter(array({PLAIN}, {NAMED}, {WRITTEN}), r -> readings & r != 0)")).alias("reading")
     totals = asked.select("item", "item_place", reading).groupBy("item", "reading").agg(F.count_distinct("item_place").alias("item_windows"))
     seen = template_windows(docs, key, text, bitmaps(asked)).drop("readings").withColumnRenamed("id", "doc")
     met = seen.join(asked, "window").where("doc IS NOT NULL").select("*", reading)

@@ -169,6 +169,16 @@ def test_leaks_find_names_that_open_sentences(spark):
     assert found == {(1, 9, 1), (2, 10, 3), (3, 9, 2), (4, 10, 1)}
 
 
+def test_leaks_find_verbatim_copies_of_dense_items(spark):
+    # Made-up questions that are nearly all names, numbers and units.
+    runs = "Mia ran 5 km, Omar 7 km, Lena 9 km, Ben 12 km and Ida 4 km."
+    sums = "12 + 7 + 31 + 5 + 88 = 143"
+    docs = [(1, f"Some text. {runs} More text."), (2, f"See {sums}."), (3, f"it says {runs.lower()}"), (4, runs.replace("5", "6").replace("12", "3")), (5, "12 + 8 + 31 + 5 + 88 = 144")]
+    benchmark = spark.createDataFrame([(9, runs), (10, sums), (11, "2 + 2 = 4")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.coverage) for r in leaks.find_leaks(table(spark, docs), benchmark).collect()}
+    assert found == {(1, 9, 1.0), (2, 10, 1.0), (3, 9, 1.0)}
+
+
 def test_mixing_follows_weights(spark):
     docs = [(i, "word " * 20) for i in range(4000)]
     weights = {"_source": {"s0": 3.0, "s1": 1.0}}

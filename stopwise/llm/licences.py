@@ -7,6 +7,10 @@ part of that table fixes the confidence below which a paragraph is ``unknown``.
 prediction is confirmed when the paragraph also contains most of one of the family's
 statements; one that holds only part of a statement is ``unknown``, with less it is ``none``.
 
+Notices are often wrapped, so each line is also read together with the words that follow
+it up to the next blank line, as far as a statement can reach. A statement found only that
+way is reported once, at the line where it begins.
+
 Only words and pairs of the training statements have weights, so a paragraph with
 none of them is ``none`` without further work; that is what lets whole texts be read.
 
@@ -23,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.llm.arrays import Slice, bare, distinct, mix, slices, small_latin, words
+from stopwise.llm.arrays import Slice, Words, bare, distinct, mix, slices, small_latin, words
 
 NONE, UNKNOWN = "none", "unknown"
 # Typical statements of each family; ``none`` has sentences with the same words that grant nothing.
@@ -104,7 +108,25 @@ class Model(NamedTuple):
 def features(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     """Paragraph number within the slice and feature number of each word and each pair of words."""
     found = words(part._replace(data=small_latin(part.data)), bare(part))
-    line = paragraphs(part)[found.start]
+    return _features(found, paragraphs(part)[found.start])
+
+
+def wrapped(found: Words, line: np.ndarray, reach: int) -> tuple[Words, np.ndarray]:
+    """Words around each line break inside a block of lines, up to ``reach`` on both sides, and the line before the break."""
+    n = len(line)
+    begins = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]])) if n else np.zeros(0, np.int64)
+    apart = np.ones(len(begins), dtype=bool)
+    apart[1:] = (line[begins[1:]] - line[begins[1:] - 1] > 1) | (found.row[begins[1:]] != found.row[begins[1:] - 1])
+    stops = np.append(begins[apart], n)
+    breaks = np.flatnonzero(~apart)
+    low = np.maximum(begins[breaks - 1], begins[breaks] - reach)
+    high = np.minimum(stops[np.searchsorted(stops, begins[breaks], side="right")], begins[breaks] + reach)
+    size = high - low
+    at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+    return Words(*[x[at] for x in found]), np.repeat(line[begins[breaks - 1]], size)
+
+
+def _features(found: Words, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     one = found.hash >> np.uint64(64 - BITS)
     pair = mix(found.hash[:-1] * np.uint64(7) + found.hash[1:]) >> np.uint64(64 - BITS)
     joined = line[:-1] == line[1:]
@@ -169,32 +191,56 @@ def _chances(row: np.ndarray, column: np.ndarray, share: np.ndarray, n: int, wei
     return chance / chance.sum(axis=1, keepdims=True)
 
 
-def classify(part: Slice, model: Model) -> list[tuple[int, int, str, float, float]]:
-    """Row, paragraph in its text, family, confidence and overlap of each licence paragraph."""
-    line, feature = features(part)
+def _judged(line: np.ndarray, feature: np.ndarray, model: Model) -> dict[int, tuple[str, float, float]]:
+    """Family, confidence and overlap by line number, for lines that hold a statement or part of one."""
     hit = np.flatnonzero(model.known[feature])
-    line, feature = line[hit], feature[hit]
-    pairs = distinct(line.astype(np.int64) << BITS | feature)
+    pairs = distinct(line[hit].astype(np.int64) << BITS | feature[hit])
     line, feature = pairs >> BITS, pairs & (1 << BITS) - 1
     lines, row, size = np.unique(line, return_inverse=True, return_counts=True)
     if not len(lines):
-        return []
+        return {}
     chance = _chances(row, feature, 1 / np.sqrt(size), len(lines), model.weights, model.bias)
     best = chance.argmax(axis=1)
-    number = paragraphs(part)
-    # Number of the first paragraph of each text, to count paragraphs from 0 within it.
-    first = number[np.minimum(part.offsets[:-1], len(part.data))]
     ends = np.cumsum(size)
-    out = []
+    out = {}
     for i in np.flatnonzero(best):
         own = feature[ends[i] - size[i] : ends[i]]
         overlap = max(len(np.intersect1d(own, f, assume_unique=True)) / len(f) for c, f in model.statements if c == best[i])
-        text = int(np.searchsorted(first, lines[i], side="right")) - 1
         sure = float(chance[i, best[i]])
         if overlap >= CONFIRMED:
-            out.append((text, int(lines[i] - first[text]), CLASSES[best[i]] if sure >= model.least else UNKNOWN, sure, overlap))
+            out[int(lines[i])] = CLASSES[best[i]] if sure >= model.least else UNKNOWN, sure, overlap
         elif sure >= model.least and overlap >= CONFIRMED / 2:
-            out.append((text, int(lines[i] - first[text]), UNKNOWN, sure, overlap))
+            out[int(lines[i])] = UNKNOWN, sure, overlap
+    return out
+
+
+def classify(part: Slice, model: Model) -> list[tuple[int, int, str, float, float]]:
+    """Row, paragraph in its text, family, confidence and overlap of each licence paragraph."""
+    found = words(part._replace(data=small_latin(part.data)), bare(part))
+    number = paragraphs(part)
+    line = number[found.start]
+    judged = _judged(*_features(found, line), model)
+    around, first_line = wrapped(found, line, max(len(f) for _, f in model.statements) // 2 + 1)
+    joined = {k: v for k, v in _judged(*_features(around, first_line), model).items() if v[0] != UNKNOWN}
+    last = dict(zip(first_line.tolist(), number[around.start].tolist()))
+    # Matches that share lines are one statement if they agree in the family or one is fuller; of equal ones the latest start holds.
+    taken = {k: [v] for k, v in judged.items() if v[0] != UNKNOWN}
+    kept = []
+    for k in sorted(joined, key=lambda k: (-joined[k][2], -k)):
+        own = range(k, last[k] + 1)
+        if any(v[0] == joined[k][0] or v[2] > joined[k][2] for at in own for v in taken.get(at, ())):
+            continue
+        kept.append((k, joined[k]))
+        for at in own:
+            taken.setdefault(at, []).append(joined[k])
+            if at in judged and judged[at][0] == UNKNOWN:
+                del judged[at]
+    # Number of the first paragraph of each text, to count paragraphs from 0 within it.
+    first = number[np.minimum(part.offsets[:-1], len(part.data))]
+    out = []
+    for k, found_there in sorted([*judged.items(), *kept]):
+        text = int(np.searchsorted(first, k, side="right")) - 1
+        out.append((text, int(k - first[text]), *found_there))
     return out
 
 

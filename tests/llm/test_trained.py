@@ -60,6 +60,26 @@ def test_licences(spark):
     assert {(r.doc_id, r.paragraph, r.licence) for r in got} == {(1, 1, "mit"), (2, 0, "reserved"), (5, 2, "cc-by-nc")}
 
 
+def test_wrapped_licences(spark):
+    # Real notices, wrapped as in source files, in made-up documents.
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    )
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+        "in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell"
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+        "1. Redistributions of source code must retain the above copyright notice."
+    )
+    docs = [(1, f"A tool.\n\n{gpl}"), (2, f"Some words first.\n{mit}"), (3, bsd), (4, "She said that all\nrights of way were\nreserved for later."), (5, "Released under the\n\nMIT License")]
+    docs.append((6, "\n".join([*gpl.split("\n")[:2], "All rights reserved."])))
+    got = licences.find_licences(spark.createDataFrame(docs, "doc_id long, text string")).where("licence != 'unknown'").collect()
+    assert {(r.doc_id, r.paragraph, r.licence) for r in got} == {(1, 2, "gpl"), (2, 1, "mit"), (3, 0, "bsd"), (6, 0, "gpl"), (6, 2, "reserved")}
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><header class=top><a href=/>Home</a></header>"

@@ -25,13 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from stopwise.session import scratch_path
+from stopwise.sources.tables import read_table
+
 PAGE_SCHEMA = "request_url string, page_offset bigint, http_status int, body string"
 
 
 def http_fetch(url: str, timeout: float = 60.0) -> tuple[int, str]:
     """GET ``url``; returns (status, body). Errors become their status with an empty body."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:  # noqa: S310
+        with urllib.request.urlopen(url, timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8", "replace")
     except urllib.error.HTTPError as err:
         return err.code, ""
@@ -116,7 +119,8 @@ def ingest_pages(pages: DataFrame) -> DataFrame:
     one = pages.dropDuplicates(["response_id"])
     layer = F.regexp_extract("request_url", r"^([^?]*?)/query", 1)
     offset = F.coalesce(F.regexp_extract("request_url", r"resultOffset=(\d+)", 1).try_cast("long"), F.lit(0))
-    doc = F.from_json("body", "struct<features: array<string>, exceededTransferLimit: boolean, error: string>")
+    more = "exceededTransferLimit: boolean"
+    doc = F.from_json("body", f"struct<features: array<string>, {more}, properties: struct<{more}>, error: string>")
     parsed = one.select(
         F.when(layer == "", F.col("request_url")).otherwise(layer).alias("layer_url"),
         offset.alias("page_offset"), "http_status", doc.alias("_d"))
@@ -126,17 +130,28 @@ def ingest_pages(pages: DataFrame) -> DataFrame:
         F.count_if(ok).alias("accepted_pages"),
         F.sum(F.when(ok, F.size("_d.features")).otherwise(F.lit(0))).cast("long").alias("features"),
         F.max(F.when(ok, F.col("page_offset"))).alias("last_offset"),
-        F.bool_or(ok & ~F.coalesce(F.col("_d.exceededTransferLimit"), F.lit(False))).alias("reached_last_page"),
+        F.bool_or(ok & ~F.coalesce("_d.exceededTransferLimit", "_d.properties.exceededTransferLimit", F.lit(False))).alias("reached_last_page"),
     )
 
 
+def saved_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The saved pages of all services in ``base``: those of the schools and those of the map layers."""
+    schools = read_table(spark, base, "school_responses").select(
+        F.concat(F.lit("school-"), F.col("response_id").cast("string")).alias("response_id"), "request_url", "requested_at", "http_status", "body")
+    url = F.concat("layer_url", F.lit("/query?resultOffset="), F.col("result_offset").cast("string"))
+    layers = read_table(spark, base, "feature_service_pages").select(
+        F.concat(F.lit("layer-"), F.col("page_id").cast("string")).alias("response_id"), url.alias("request_url"), "requested_at", "http_status", "body")
+    return schools.unionByName(layers)
+
+
 def write_raw_pages(pages: DataFrame, out: str) -> str:
-    """Store raw pages as a Parquet table partitioned by service layer."""
+    """Store raw pages as a Parquet table with a folder for each service layer."""
     layer = F.regexp_extract("request_url", r"^([^?]*?)/query", 1)
-    pages.withColumn("layer_url", layer).write.mode("overwrite").partitionBy("layer_url").parquet(out)
+    pages.dropDuplicates(["response_id"]).withColumn("layer_url", layer).write.partitionBy("layer_url").parquet(out)
     return out
 
 
 def feature_service_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Paging report of the stored school service pages of ``base``."""
-    return ingest_pages(spark.read.parquet(f"{base.rstrip('/')}/school_responses.parquet"))
+    """Stores the pages of every service layer as a raw table and reports on what was stored."""
+    stored = write_raw_pages(saved_pages(spark, base), scratch_path(spark, "raw-layers"))
+    return ingest_pages(spark.read.parquet(stored).drop("layer_url"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from stopwise.sources import feature_service as fs
+from tests.conftest import data_dir
 
 
 def _fake_service():
@@ -42,3 +43,13 @@ def test_data_source_reads_one_partition_per_layer(spark):
     ).collect()}
     assert report["https://example.invalid/a/0"]["features"] == 5
     assert report["https://example.invalid/a/0"]["reached_last_page"]
+
+
+def test_ingest_stores_every_layer(spark):
+    base = data_dir("sf0.001")
+    report = {r["layer_url"]: r for r in fs.feature_service_ingest(spark, base).collect()}
+    pages = fs.read_table(spark, base, "feature_service_pages").dropDuplicates(["page_id"])
+    counts = {r["layer_url"]: r["count"] for r in pages.groupBy("layer_url").count().collect()}
+    assert {url: report[url]["pages"] for url in counts} == counts
+    assert len(report) > len(counts)  # and the schools
+    assert all(r["features"] > 0 for r in report.values() if r["accepted_pages"])

@@ -17,7 +17,7 @@ from stopwise.streaming import tables
 _STORE: dict[tuple[str, ...], Any] = {}
 
 
-def _version(spark: SparkSession, base: str) -> str:
+def table_versions(spark: SparkSession, base: str) -> str:
     """Names, sizes and modification times of the input tables, so that new data is not missed."""
     fs, path = tables._fs(spark, base)
     found = [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
@@ -25,7 +25,7 @@ def _version(spark: SparkSession, base: str) -> str:
 
 
 def reuse(spark: SparkSession, base: str, name: str, build: Callable[[], Any]) -> Any:
-    key = (spark.sparkContext.applicationId, base.rstrip("/"), _version(spark, base), name)
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), table_versions(spark, base), name)
     if key not in _STORE:
         _STORE[key] = build()
     return _STORE[key]

@@ -13,12 +13,13 @@ population, as the census extract has always done.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.clip import clip_half_plane_sql, open_ring_sql, ring_moments_sql
 from stopwise.functions.geometry import area_centroid, bbox, parse_geometry
 from stopwise.operators import spatial
+from stopwise.operators.overlap import box_pairs
 from stopwise.operators.stats import exact_quantiles
 from stopwise.plans.cache import reuse
 from stopwise.session import materialize, written
@@ -52,14 +53,56 @@ def _rings(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def union_edges(edges: DataFrame) -> DataFrame:
+    """The edges of the union of polygons that may overlap, in the form of ``mask_edges``.
+
+    A sweep in strips of x: edges are cut wherever one begins, ends or crosses another. Between two cuts they have an
+    order from bottom to top, and a running count says how many polygons cover each gap. An edge piece bounds the
+    union if there is no polygon on one side of it.
+    """
+    def height(e: str, x: str) -> Column:
+        return F.expr(f"{e}ya + ({x} - {e}xa) * ({e}yb - {e}ya) / ({e}xb - {e}xa)")
+
+    width = F.lit(float(edges.agg(F.avg(F.col("xb") - F.col("xa"))).first()[0] or 1.0))
+    strips = materialize(
+        edges.withColumn("strip", F.explode(F.sequence(F.floor(F.col("xa") / width), F.floor(F.col("xb") / width))))
+        .withColumns({"x0": F.greatest("xa", F.col("strip") * width), "x1": F.least("xb", (F.col("strip") + 1) * width)})
+        .where("x0 < x1"))
+    other = strips.select("strip", *[F.col(c).alias(f"o_{c}") for c in ("xa", "ya", "xb", "yb", "x0", "x1")])
+    both = strips.join(other, "strip").withColumns({"low": F.greatest("x0", "o_x0"), "high": F.least("x1", "o_x1")}).where("low < high")
+    gaps = both.withColumns({"first": height("", "low") - height("o_", "low"), "last": height("", "high") - height("o_", "high")})
+    crossings = gaps.where("first < 0 AND last > 0").select(
+        "strip", (F.col("low") + (F.col("high") - F.col("low")) * F.col("first") / (F.col("first") - F.col("last"))).alias("x"))
+    cuts = strips.select("strip", F.explode(F.array("x0", "x1")).alias("x")).unionByName(crossings).distinct()
+    slabs = cuts.withColumn("next", F.lead("x").over(Window.partitionBy("strip").orderBy("x"))).where("next IS NOT NULL")
+    pieces = strips.join(slabs, "strip").where("x0 <= x AND next <= x1").withColumns(
+        {"y": height("", "x"), "next_y": height("", "next"), "middle": height("", "(x + next) / 2")})
+    upwards = Window.partitionBy("strip", "x").orderBy("middle", "s", "xa", "ya", "xb", "yb").rowsBetween(Window.unboundedPreceding, 0)
+    covered = pieces.withColumn("above", F.round(-F.sum("s").over(upwards)))
+    return covered.where((F.col("above") == 0) != (F.col("above") + F.col("s") == 0)).select(
+        "s", F.col("x").alias("xa"), F.col("y").alias("ya"), F.col("next").alias("xb"), F.col("next_y").alias("yb"))
+
+
 def mask_edges(mask: DataFrame) -> DataFrame:
-    """Directed edges of every mask ring with their trapezoid sign.
+    """Directed edges of the union of all mask polygons with their trapezoid sign.
 
     ``s`` is +1 for an edge on the top side of the mask and -1 on the bottom,
     whatever the ring's winding; vertical edges bound no trapezoid and are
-    dropped.
+    dropped. Polygons whose boxes meet may overlap and are merged first.
     """
-    rings = _rings(polygons(mask, "boundary_id"), "boundary_id")
+    shapes = polygons(mask, "boundary_id").select(F.monotonically_increasing_id().alias("shape"), "parts", "bbox")
+    parts = materialize(shapes.select("shape", F.posexplode("parts").alias("part", "rings")).select(
+        F.struct("shape", "part").alias("part"), F.array("rings").alias("parts")).withColumn("bbox", bbox("parts")))
+    pairs = box_pairs(parts.select("part", "bbox"), parts.select(F.col("part").alias("other"), F.col("bbox").alias("box")), "bbox", "box")
+    near = materialize(pairs.where("part != other").select("part").distinct())
+    alone = ring_edges(parts.join(near, "part", "left_anti"), "part")
+    together = materialize(ring_edges(parts.join(near, "part", "left_semi"), "part"))
+    return alone if near.isEmpty() else alone.unionByName(union_edges(together))
+
+
+def ring_edges(shapes: DataFrame, key: str) -> DataFrame:
+    """The edges of every ring of ``shapes`` as in ``mask_edges``, without regard to overlaps."""
+    rings = _rings(shapes, key)
     ring_sign = F.signum(F.expr(ring_moments_sql("ring")).getField("a"))
     edges = (
         rings.withColumn("_rs", ring_sign)

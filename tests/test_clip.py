@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +95,40 @@ def test_never_exceeds_unclipped_area_on_real_tables(spark):
     bad = clipped.join(full, "id").filter(F.col("area_sq_m") > F.col("f.area") * (1 + 1e-9)).count()
     assert bad == 0
     assert clipped.count() > 0
+
+
+def test_overlapping_masks_count_once(spark):
+    census = _census_rows(spark, [(1, 1, [_square(0, 0, 1, 1)]), (2, 1, [_square(2, 0, 4, 2)])])
+    mask = _mask(spark, [[_square(-1, -1, 2, 2)], [_square(0, 0, 3, 3)], [_square(0, 0, 3, 3)], [_square(9, 9, 10, 10)]])
+    rows = {r["id"]: r for r in clip_census(census, mask).collect()}
+    assert rows[1]["area_sq_m"] == pytest.approx(1.0, abs=1e-12)
+    assert rows[2]["area_sq_m"] == pytest.approx(2.0, abs=1e-12)
+    assert rows[2]["centroid_long"] == pytest.approx(2.5)
+
+
+def test_union_area_of_random_triangles(spark):
+    rng = random.Random(6)
+    triangles = [[(rng.randrange(12), rng.randrange(12)) for _ in range(3)] for _ in range(14)]
+    triangles = [t for t in triangles if (t[1][0] - t[0][0]) * (t[2][1] - t[0][1]) != (t[2][0] - t[0][0]) * (t[1][1] - t[0][1])]
+    sides = [(p, q) for t in triangles for p, q in zip(t, t[1:] + t[:1])]
+
+    def at(side, x):
+        (x1, y1), (x2, y2) = side
+        return y1 + Fraction(y2 - y1) * (x - x1) / (x2 - x1)
+
+    cuts = {Fraction(p[0]) for p, _ in sides}
+    for a in sides:
+        for b in sides:
+            slope = [Fraction(q[1] - p[1], q[0] - p[0]) if q[0] != p[0] else None for p, q in (a, b)]
+            if None not in slope and slope[0] != slope[1]:
+                cuts.add((b[0][1] - a[0][1] + slope[0] * a[0][0] - slope[1] * b[0][0]) / (slope[0] - slope[1]))
+    area, cuts = Fraction(0), sorted(c for c in cuts if 0 <= c <= 12)
+    for x, following in zip(cuts, cuts[1:]):
+        middle, reach = (x + following) / 2, Fraction(-1)
+        gaps = [sorted(at(s, middle) for s in zip(t, t[1:] + t[:1]) if min(s[0][0], s[1][0]) < middle < max(s[0][0], s[1][0])) for t in triangles]
+        for low, high in sorted(g for g in gaps if g):
+            area += max(high - max(low, reach), 0) * (following - x)
+            reach = max(reach, high)
+    census = _census_rows(spark, [(1, 1, [_square(-1, -1, 13, 13)])])
+    row = clip_census(census, _mask(spark, [[[list(v) for v in [*t, t[0]]]] for t in triangles])).collect()[0]
+    assert row["area_sq_m"] == pytest.approx(float(area), rel=1e-9)

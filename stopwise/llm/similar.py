@@ -8,9 +8,10 @@ Equal sets are merged first. How the rest is joined depends on the set's size:
   with a common subset are linked, so no comparison follows and one link to the first
   owner of a subset replaces all pairs.
 - **Large sets** would have too many subsets. Their shingles, in hash order, are cut into
-  one block more than the number of shingles by which linked sets can differ, so linked sets
-  share a whole block. Each block has an inverted list of its owners. Blocks rather than single
-  shingles keep the lists short: a passage that many documents share does not make them meet.
+  more blocks than the number of shingles by which linked sets can differ, so linked sets share whole
+  blocks, and at least one more than there are spare ones. Each block has an inverted list of its
+  owners. A set may therefore leave as many lists as it has spare blocks, and leaves the longest: those
+  of passages that many documents share. A set that shares no more blocks than that has no link.
 
 The boundary is the largest size at which listing subsets writes no more keys than
 blocks do, plus the shingles that a comparison has to read again.
@@ -36,7 +37,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise.llm.arrays import Slice, distinct, mix, slices, windows, words
@@ -49,6 +50,8 @@ CLASS_WIDTH = 1.6
 MAX_BROADCAST_NODES = 5_000_000
 # Keys are matched in so many passes, which divides the disk that their shuffles take.
 KEY_PASSES = 2
+# One spare block for so many shingles that can differ.
+SPARE = 4
 _SKETCH = ("s0", "s1", "s2", "s3")
 
 
@@ -67,9 +70,9 @@ class Plan:
             bounds.append(int(bounds[-1] * CLASS_WIDTH) + 1)
         self.bounds = np.array(bounds)
         most = [max(2 * n - 2 * needed(n, n, percent), 2 * n - 1 - 2 * needed(n, n - 1, percent)) for n in self.bounds[1:] - 1]
-        # One block more than can differ, and some for blocks that happen to be empty.
-        self.blocks = np.array([m + 2 + m // 32 for m in most])
-        self.spare = np.array([1 + m // 32 for m in most])
+        # One block more than can differ, and spare ones for empty blocks and long lists.
+        self.spare = np.array([1 + m // SPARE for m in most])
+        self.blocks = np.array(most) + 1 + self.spare
         small = 1
         while self.subset_keys(small + 1) <= self.block_keys(small + 1) + small + 1:
             small += 1
@@ -122,9 +125,15 @@ def fingerprints(row: np.ndarray, token: np.ndarray, n: int) -> tuple[np.ndarray
     return size, start, mix(_sums(mix(token), start, start + size) + size.astype(np.uint64))
 
 
-def block_keys(size: np.ndarray, start: np.ndarray, token: np.ndarray, plan: Plan, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and key of every block of the given rows, in each of their size classes."""
+def block_keys(
+    size: np.ndarray, start: np.ndarray, token: np.ndarray, plan: Plan, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and key of every block of the given rows, in each of their size classes, and how many blocks each row can spare.
+
+    The last bit of a key is that of the class, and says which column of spare blocks counts.
+    """
     out_rows, out_keys = [], []
+    spare = np.zeros((len(size), 2), np.int64)
     for column in range(2):
         kind = plan.classes(size[rows])[:, column]
         own, kind = rows[kind >= 0], kind[kind >= 0]
@@ -139,14 +148,16 @@ def block_keys(size: np.ndarray, start: np.ndarray, token: np.ndarray, plan: Pla
         ends = np.append(begins[1:], len(values))
         seed = kind[which[begins]].astype(np.uint64) << np.uint64(32) | block[begins].astype(np.uint64)
         out_rows.append(own[which[begins]])
-        out_keys.append(mix(_sums(mix(values), begins, ends) ^ mix(seed)))
+        parity = (kind & 1).astype(np.uint64)
+        out_keys.append(mix(_sums(mix(values), begins, ends) ^ mix(seed)) & ~np.uint64(1) | parity[which[begins]])
         # With more empty blocks than spare ones, the empty blocks count as keys too.
         filled = np.bincount(which[begins], minlength=len(own))
+        spare[own, kind & 1] = np.maximum(plan.spare[kind] - (plan.blocks[kind] - filled), 0)
         for i in np.flatnonzero(plan.blocks[kind] - filled > plan.spare[kind]):
             empty = np.setdiff1d(np.arange(plan.blocks[kind[i]]), block[begins][which[begins] == i])
             out_rows.append(np.full(len(empty), own[i]))
-            out_keys.append(mix(mix(np.uint64(kind[i]) << np.uint64(32) | empty.astype(np.uint64))))
-    return np.concatenate(out_rows or [rows[:0]]), np.concatenate(out_keys or [token[:0]])
+            out_keys.append(mix(mix(np.uint64(kind[i]) << np.uint64(32) | empty.astype(np.uint64))) & ~np.uint64(1) | parity[i])
+    return np.concatenate(out_rows or [rows[:0]]), np.concatenate(out_keys or [token[:0]]), spare
 
 
 def subset_keys(size: np.ndarray, start: np.ndarray, token: np.ndarray, plan: Plan, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
@@ -199,7 +210,7 @@ def profile(docs: DataFrame, key: str, text: str, size: int, plan: Plan) -> Data
                 # Copies within the slice need no keys of their own.
                 first = np.unique(node, return_index=True)[1]
                 first = first[count[first] > 0]
-                blocks = [block_keys(count, start, token, plan, np.sort(first[count[first] >= plan.least_large]))]
+                *blocks, spare = block_keys(count, start, token, plan, np.sort(first[count[first] >= plan.least_large]))
                 subsets = list(subset_keys(count, start, token, plan, np.sort(first[count[first] <= plan.small])))
                 low = [(r, k) for r, k, is_low in subsets if is_low]
                 high = [(r, k) for r, k, is_low in subsets if not is_low]
@@ -207,12 +218,14 @@ def profile(docs: DataFrame, key: str, text: str, size: int, plan: Plan) -> Data
                     [batch.column(0).slice(part.first, n), pa.array(count), pa.array(node.view(np.int64))]
                     + [pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(4)]
                     + [wide_sketches(row, token, count)]
-                    + [_lists(found, n) for found in (blocks, low, high)],
-                    names=["id", "n", "node", *_SKETCH, "wide", "blocks", "low", "high"],
+                    + [pa.array(spare[:, i]) for i in range(2)]
+                    + [_lists(found, n) for found in ([blocks], low, high)],
+                    names=["id", "n", "node", *_SKETCH, "wide", "spare0", "spare1", "blocks", "low", "high"],
                 )
 
     schema = f"id {kind}, n bigint, node bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint"
-    return rows.mapInArrow(run, f"{schema}, wide array<bigint>, blocks array<bigint>, low array<bigint>, high array<bigint>")
+    spares = "spare0 bigint, spare1 bigint"
+    return rows.mapInArrow(run, f"{schema}, wide array<bigint>, {spares}, blocks array<bigint>, low array<bigint>, high array<bigint>")
 
 
 def _lists(found: list[tuple[np.ndarray, np.ndarray]], n: int) -> pa.Array:
@@ -262,6 +275,15 @@ def _ordered(spokes: DataFrame) -> DataFrame:
     return spokes.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
+def without_longest(lists: DataFrame, rows: DataFrame) -> DataFrame:
+    """``lists`` (``node`` and ``key``) without each node's longest lists, as many as it has spare blocks."""
+    spare = rows.where("blocks IS NOT NULL").groupBy("node").agg(F.max("spare0").alias("spare0"), F.max("spare1").alias("spare1"))
+    length = lists.groupBy("key").agg(F.count("*").alias("length"))
+    place = F.row_number().over(Window.partitionBy("node", F.col("key").bitwiseAND(1)).orderBy(F.desc("length"), "key"))
+    ranked = lists.join(length, "key").withColumn("place", place).join(spare, "node")
+    return stored(ranked.where("place > if(key & 1 = 0, spare0, spare1)").select("node", "key"), "short-lists")
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per input row: key, ``n_shingles`` and ``component_id``, the smallest key in its component."""
     plan = Plan(percent)
@@ -283,7 +305,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         some = blocks.where(f"pmod(key, {KEY_PASSES}) = {part}")
         shared = some.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("key")
         passes.append(stored(some.join(shared, "key").distinct(), "lists"))
-    lists = reduce(DataFrame.unionByName, passes)
+    lists = without_longest(reduce(DataFrame.unionByName, passes), rows)
     weight = lists.groupBy("node").agg(F.count("*").alias("weight"))
     centre = lists.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", F.col("node").alias("centre"))).alias("c"))
     lists = stored(lists.join(centre.select("key", "c.*"), "key"), "centred")

@@ -12,7 +12,9 @@ from a coarse digit to a fine one, where a group with a single member ends early
    windows compared.
 
 Runs that repeat within one batch are settled there, so a passage that many documents share
-does not send all its copies to one task.
+does not send all its copies to one task. Digits are worked through in PASSES parts, one stored before
+the next, which bounds the disk that shuffles take. Strings count as equal if their 64-bit hashes and
+their digits are.
 
 Defined cases: a null text counts as empty, and texts shorter than a window stay whole. Rows
 with the same key do not remove each other's bytes; rows without a key neither remove nor
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,7 @@ LENGTH = 50
 GRAM = 20
 # Keys are broadcast up to this number (40 MB); beyond it a shuffle join takes over.
 MAX_BROADCAST = 5_000_000
+PASSES = 2
 ENTRY = "key bigint, start int, count int, digit bigint, content bigint"
 
 
@@ -67,11 +71,11 @@ def _keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), ~column.is_null().to_numpy(zero_copy_only=False)
 
 
-def _settled(key: np.ndarray, content: np.ndarray) -> np.ndarray:
-    """True where another entry has the same content and a smaller key."""
-    order = np.lexsort((key, content))
-    own = content[order]
-    begins = np.concatenate([[True], own[1:] != own[:-1]])
+def _settled(key: np.ndarray, content: np.ndarray, digit: np.ndarray) -> np.ndarray:
+    """True where another entry has the same content and digit and a smaller key."""
+    order = np.lexsort((key, digit, content))
+    own, ranged = content[order], digit[order]
+    begins = np.concatenate([[True], (own[1:] != own[:-1]) | (ranged[1:] != ranged[:-1])])
     first = key[order][np.maximum.accumulate(np.where(begins, np.arange(len(own)), 0))] if len(own) else key
     out = np.zeros(len(key), dtype=bool)
     out[order] = key[order] > first
@@ -86,7 +90,7 @@ def _sent(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     if not parts:
         return
     key, start, count, digit, content = (np.concatenate(x) for x in zip(*parts))
-    done = _settled(key, content)
+    done = _settled(key, content, digit)
     # Neighbouring entries that are settled leave as one.
     joined = np.zeros(len(key), dtype=bool)
     joined[1:] = done[1:] & done[:-1] & (key[1:] == key[:-1]) & (start[1:] == start[:-1] + count[:-1])
@@ -108,8 +112,8 @@ def _sent(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _all_runs(rows: DataFrame, length: int) -> DataFrame:
-    """Runs of all texts: ``key``, ``start``, ``count``, ``digit``, ``content``."""
+def _all_runs(rows: DataFrame, length: int, turn: int) -> DataFrame:
+    """Runs of all texts whose digit has this ``turn``: ``key``, ``start``, ``count``, ``digit``, ``content``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +121,7 @@ def _all_runs(rows: DataFrame, length: int) -> DataFrame:
             parts = []
             for part in slices(batch.column(1)):
                 row, start, count, digit, content, _ = runs(part, length)
-                keep = known[part.first + row]
+                keep = known[part.first + row] & (digit % np.uint64(PASSES) == turn)
                 row, start, count, digit, content = (x[keep] for x in (row, start, count, digit, content))
                 parts.append((keys[part.first + row], start - part.offsets[row], count, digit, content))
             yield from _sent(parts)
@@ -126,36 +130,35 @@ def _all_runs(rows: DataFrame, length: int) -> DataFrame:
 
 
 def _single_windows(rows: DataFrame, length: int, owned: DataFrame) -> DataFrame:
-    """The windows of the runs in ``owned``, in the same columns; a window's digit is its content.
+    """The windows of the runs in ``owned``, in the same columns; a window keeps the digit of its run.
 
     Runs meet their text by key before they are taken apart, so only their own windows are sent.
     """
-    lists = owned.groupBy("key").agg(F.collect_set(F.struct("start", "count", "content")).alias("runs"))
+    lists = owned.groupBy("key").agg(F.collect_set(F.struct("start", "count", "content", "digit")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, _ = _keys(batch.column(0))
             ends = batch.column(2).offsets.to_numpy()
-            starts, counts, contents = (x.to_numpy() for x in batch.column(2).values.flatten())
+            starts, counts, contents, digits = (x.to_numpy() for x in batch.column(2).values.flatten())
             parts = []
             for part in slices(batch.column(1)):
                 n = len(part.offsets) - 1
                 own = ends[part.first : part.first + n + 1]
                 row = np.repeat(np.arange(n), np.diff(own))
-                start, count, content = (x[own[0] : own[-1]] for x in (starts, counts, contents))
+                start, count, content, digit = (x[own[0] : own[-1]] for x in (starts, counts, contents, digits))
                 start, count = start + part.offsets[row], count.astype(np.int64)
                 sums = running_sums(part.data, lower=False)
                 # Where a key repeats with another text, each text takes only the runs that it has.
                 fits = np.flatnonzero(start + count + length - 1 <= part.offsets[row + 1])
-                row, start, count, content = row[fits], start[fits], count[fits], content[fits]
+                row, start, count, content, digit = (x[fits] for x in (row, start, count, content, digit))
                 same = range_hashes(sums, start, start + count + length - 1) + count.astype(np.uint64) == content.view(np.uint64)
-                row, start, count = row[same], start[same], count[same]
-                order = np.argsort(start)
-                row, start, count = row[order], start[order], count[order]
+                order = np.flatnonzero(same)[np.argsort(start[same])]
+                row, start, count, digit = (x[order] for x in (row, start, count, digit))
                 start = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                row = np.repeat(row, count)
+                row, digit = np.repeat(row, count), np.repeat(digit, count).view(np.uint64)
                 window = range_hashes(sums, start, start + length)
-                parts.append((keys[part.first + row], start - part.offsets[row], np.ones(len(row), np.int64), window, window))
+                parts.append((keys[part.first + row], start - part.offsets[row], np.ones(len(row), np.int64), digit, window))
             yield from _sent(parts)
 
     return rows.join(lists, "key").select("key", "text", "runs").mapInArrow(run, ENTRY)
@@ -164,18 +167,22 @@ def _single_windows(rows: DataFrame, length: int, owned: DataFrame) -> DataFrame
 def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
     """``key``, ``start`` and ``count`` of runs of windows that an earlier document has."""
     digit = Window.partitionBy("digit")
-    judged = (
-        _all_runs(rows, length)
-        .withColumn("first", F.min("key").over(Window.partitionBy("digit", "content")))
-        .withColumn("mixed", (F.min("content").over(digit) != F.max("content").over(digit)) & (F.min("key").over(digit) != F.max("key").over(digit)))
-        .where("content IS NULL OR key > first OR mixed")
-    )
-    judged = stored(judged.select("key", "start", "count", "digit", "content", (F.col("content").isNull() | F.expr("key > first")).alias("whole"), "mixed"), "runs")
-    # Later copies of a run are settled, so its first owner stands for all of them.
-    windows = _single_windows(rows, length, judged.where("mixed AND NOT whole"))
-    windows = windows.withColumn("first", F.min("key").over(Window.partitionBy("digit", "content")))
-    edges = windows.where("content IS NULL OR key > first").select("key", "start", "count")
-    return judged.where("whole").select("key", "start", "count").unionByName(edges)
+    found = []
+    for turn in range(PASSES):
+        judged = (
+            _all_runs(rows, length, turn)
+            .withColumn("first", F.min("key").over(Window.partitionBy("digit", "content")))
+            .withColumn("mixed", (F.min("content").over(digit) != F.max("content").over(digit)) & (F.min("key").over(digit) != F.max("key").over(digit)))
+            .where("content IS NULL OR key > first OR mixed")
+        )
+        whole = (F.col("content").isNull() | F.expr("key > first")).alias("whole")
+        judged = stored(judged.select("key", "start", "count", "digit", "content", whole, "mixed"), "runs")
+        # Later copies of a run are settled, so its first owner stands for all of them.
+        windows = _single_windows(rows, length, judged.where("mixed AND NOT whole"))
+        windows = windows.withColumn("first", F.min("key").over(Window.partitionBy("digit", "content")))
+        edges = stored(windows.where("content IS NULL OR key > first").select("key", "start", "count"), "edges")
+        found += [judged.where("whole").select("key", "start", "count"), edges]
+    return reduce(DataFrame.unionByName, found)
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:

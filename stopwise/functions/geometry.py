@@ -48,12 +48,6 @@ def parse_geometry(kind: str, coordinates: str) -> Column:
     return F.expr(expr)
 
 
-def parse_point(coordinates: str) -> Column:
-    """GeoJSON point ``[x, y]`` text to ``struct<x,y>``; null if unparseable."""
-    c = f"from_json(`{coordinates}`, 'array<double>')"
-    return F.expr(f"IF({c} IS NULL OR size({c}) < 2, NULL, {_vertex(c)})")
-
-
 def _ring_moments_sql(ring: str, ox: str, oy: str) -> str:
     """Signed area and first moments of a ring about the origin (ox, oy).
 

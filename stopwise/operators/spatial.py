@@ -8,7 +8,7 @@ by the data's density, not by its size.
 
 * ``neighbour_pairs``: all pairs whose cells touch (the 3 x 3 block); it is
   complete for every pair closer than the cell size.
-* ``within_polygon64`` / ``within_disc``: the exact radius rules.
+* ``within_polygon64``: the exact radius rule.
 * ``nearest_k``: exact k nearest neighbours at any distance by an expanding
   grid; each round resolves the rows whose k-th candidate is provably final and
   retries the rest with cells twice as large.
@@ -47,11 +47,6 @@ def within_polygon64(dx: Column, dy: Column, radius: float) -> Column:
     return d * F.cos(theta - mid) < radius * math.cos(s / 2.0)
 
 
-def within_disc(dx: Column, dy: Column, radius: float, inclusive: bool = True) -> Column:
-    d = F.hypot(dx, dy)
-    return d <= radius if inclusive else d < radius
-
-
 def with_cell(df: DataFrame, x: str, y: str, cell: float, prefix: str = "_c") -> DataFrame:
     return df.withColumns({
         f"{prefix}x": F.floor(F.col(x) / F.lit(float(cell))),

@@ -1,14 +1,14 @@
 """Exact statistics and ordered numbering without a single-partition step.
 
 * ``dense_index`` numbers rows 0..n-1 in a global order. Rows are cut into
-  value-range buckets of about a million rows; per-bucket counts (one small
-  row per bucket) give each bucket its offset, and rows are numbered inside
-  their bucket. No window ever spans the whole table.
+  buckets of about a million rows, at bounds that Spark samples, so that
+  crowded values get more buckets; per-bucket counts (one small row per
+  bucket) give each bucket its offset, and rows are numbered inside their
+  bucket. No window ever spans the whole table.
 * ``exact_quantiles`` gives linearly interpolated quantiles (the usual
   ``(n - 1) p`` rule). Values are first reduced to (value, multiplicity), so
   a value repeated a billion times is one row; order statistics are then
   found by narrowing histograms, so no window holds a whole group.
-* ``minmax_scale`` rescales a column to 0-100 with a one-row aggregate.
 """
 
 from __future__ import annotations
@@ -42,21 +42,20 @@ def dense_index(
 ) -> DataFrame:
     """Add ``out`` = 0-based position of each row in ascending ``order``.
 
-    The first order column must be numeric; later columns break its ties.
     The order must be total (no two rows equal on every order column) for the
     numbering to be deterministic. With ``weight``, ``out`` is instead the sum
     of the weights of all earlier rows (a running total that excludes the row).
     """
-    first = order[0]
-    st = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if not st["n"]:
+    n = df.count()
+    if not n:
         return df.withColumn(out, F.lit(None).cast("long"))
-    buckets = max(1, math.ceil(st["n"] / rows_per_bucket))
-    lo, hi = float(st["lo"]), float(st["hi"])
-    width = (hi - lo) / buckets if hi > lo else 1.0
-    bucket = F.least(F.floor((F.col(first).cast("double") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
+    buckets = math.ceil(n / rows_per_bucket)
     w = F.lit(1) if weight is None else F.col(weight)
-    tagged = df.withColumn("_bucket", bucket).withColumn("_w", w)
+    if buckets == 1:
+        tagged = df.withColumn("_bucket", F.lit(0))
+    else:  # stored, because the sampled bounds may differ when the plan runs again
+        tagged = materialize(df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id()))
+    tagged = tagged.withColumn("_w", w)
     counts = tagged.groupBy("_bucket").agg(F.sum("_w").alias("_cnt"))
     # At most `buckets` rows: a bounded table, numbered with one small window.
     offsets = counts.withColumn(
@@ -166,28 +165,3 @@ def exact_quantiles(
         res = res.withColumn(name, F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
         res = res.drop(f"_lo{i}", f"_hi{i}")
     return res
-
-
-def exact_quantile_value(df: DataFrame, value: str, p: float) -> float | None:
-    """One quantile of a whole column as a Python float (one-row result)."""
-    row = exact_quantiles(df, value, [p], names=["q"]).first()
-    return None if row is None else row["q"]
-
-
-def minmax_scale(df: DataFrame, value: str, out: str, top: float = 100.0) -> DataFrame:
-    """``top * (v - min) / (max - min)`` over the whole table.
-
-    min and max are over non-null values and come back as one row; the
-    result is null where ``v`` is null or where max equals min.
-    """
-    st = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
-    lo, hi = st["lo"], st["hi"]
-    if lo is None or hi is None or hi == lo:
-        return df.withColumn(out, F.lit(None).cast("double"))
-    return df.withColumn(
-        out, (F.col(value) - F.lit(float(lo))) / F.lit(float(hi - lo)) * F.lit(float(top))
-    )
-
-
-def nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)

@@ -119,7 +119,8 @@ def demand_for(spark: SparkSession, base: str) -> DataFrame:
 
 
 def demand_table(spark: SparkSession, base: str) -> DataFrame:
-    """Base demand areas with every other layer's nearest score within 10 km."""
+    """Base demand areas with every other layer's nearest score within 10 km; also writes the coverage report."""
+    written(demand_layer_report(demand_for(spark, base)), "demand-layer-report")
     return written(demand_for(spark, base), "demand-table")
 
 

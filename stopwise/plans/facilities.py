@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions import crs
 from stopwise.plans.cache import reuse
-from stopwise.session import materialize, scratch_path
+from stopwise.session import materialize, scratch_path, written
 from stopwise.sources.tables import read_table
 
 # The study box: lon -123.45 to -123.30, lat 48.40 to 48.50, edges included.
@@ -111,8 +111,9 @@ def schools_for(spark: SparkSession, base: str) -> DataFrame:
 
 
 def school_registry_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Parse the school pages, reject bad ones, keep the latest record per OBJECTID."""
-    return schools_for(spark, base)
+    """Parse the school pages, set bad ones aside, keep the latest record per OBJECTID and store the registry."""
+    written(rejected_pages(read_table(spark, base, "school_responses")), "rejected-school-pages")
+    return written(schools_for(spark, base), "school-registry")
 
 
 def in_box(df: DataFrame, box=STUDY_BOX, lon: str = "longitude", lat: str = "latitude") -> DataFrame:

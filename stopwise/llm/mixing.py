@@ -34,6 +34,7 @@ WEIGHTS: dict[str, dict[str, float]] = {
     "_lang": {"en": 6.0, "de": 2.0, "fr": 2.0, "es": 2.0},
     "_source": {},
 }
+ADDED = ("_epoch", "_tokens", "_domain")
 MAX_EPOCHS = 2
 SEED = 17
 SLICES = 256
@@ -74,8 +75,13 @@ def share(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, total: Column, weights: Mapping[str, Mapping[str, float]], max_epochs: int) -> DataFrame:
-    """Budget of every leaf; ``leaves`` has the level columns and ``tokens``."""
+    """Budget of every leaf; ``leaves`` has the level columns and ``tokens``.
+
+    Leaves below a branch of weight 0 get nothing, so they add nothing to what the branches above can take.
+    """
     plan = leaves.agg(total.cast("double").alias("budget"))
+    for level in LEVELS:
+        leaves = leaves.where(_weight(level, weights) > 0)
     for depth, level in enumerate(LEVELS, 1):
         above = list(LEVELS[: depth - 1])
         nodes = leaves.groupBy(*LEVELS[:depth]).agg((F.sum("tokens") * float(max_epochs)).alias("capacity"))
@@ -98,10 +104,11 @@ def mix_documents(
 ) -> DataFrame:
     """The selected documents, once per epoch they are read in, with ``_epoch`` and ``_tokens``.
 
-    ``budget`` is in tokens (words); by default as many as the documents hold.
+    ``budget`` is in tokens (words); by default as many as the documents hold. Columns of ``docs`` that are named like an
+    added one are replaced by it.
     """
     packed = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("_row"),
+        F.struct(*[docs[c] for c in docs.columns if c not in ADDED]).alias("_row"),
         docs[key].cast("string").alias("_key"),
         _domain(docs[text]).alias("_domain"),
         F.coalesce(docs[lang].cast("string"), F.lit("")).alias("_lang"),

@@ -179,6 +179,17 @@ def test_leaks_find_verbatim_copies_of_dense_items(spark):
     assert found == {(1, 9, 1.0), (2, 10, 1.0), (3, 9, 1.0)}
 
 
+def test_mixing_passes_shares_of_weight_0_on(spark):
+    docs = [(i, "w " * 10, "en" if i < 100 else "de", f"s{i % 2}") for i in range(200)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    # English has one usable source with 500 tokens; German takes the rest of its share.
+    weights = {"_source": {"s0": 1.0, "s1": 0.0}, "_lang": {"en": 3.0, "de": 1.0}}
+    mixed = mixing.mix_documents(docs, weights=weights, budget=1_000, max_epochs=1)
+    assert dict(mixed.groupBy("lang").agg({"_tokens": "sum"}).collect()) == {"en": 500, "de": 500}
+    again = mixing.mix_documents(mixed, weights=weights, budget=1_000, max_epochs=1)  # has the added columns already
+    assert again.select(*mixed.columns).count() == 100
+
+
 def test_mixing_follows_weights(spark):
     docs = [(i, "word " * 20) for i in range(4000)]
     weights = {"_source": {"s0": 3.0, "s1": 1.0}}

@@ -31,12 +31,13 @@ def z_order(x: Column, y: Column, x_range: tuple[float, float], y_range: tuple[f
     return spread(x, *x_range).bitwiseOR(F.shiftleft(spread(y, *y_range), 1))
 
 
-def place_blocks(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """``node`` and ``block``: ranges of the z-order with about equally many nodes each."""
+def place_blocks(nodes: DataFrame, block_nodes: int, least: int | None = None) -> DataFrame:
+    """``node`` and ``block``: ranges of the z-order with about equally many nodes each; by default at least one for each core."""
     seen = nodes.agg(F.count(F.lit(1)), F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     if not seen[0]:
         return nodes.select("node", F.lit(0).alias("block"))
-    blocks = max(math.ceil(seen[0] / block_nodes), min(seen[0], nodes.sparkSession.sparkContext.defaultParallelism))
+    least = least or nodes.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(seen[0] / block_nodes), min(seen[0], least))
     order = z_order(F.col("x"), F.col("y"), (seen[1], seen[2]), (seen[3], seen[4]))
     ranged = nodes.select("node", order.alias("_z")).repartitionByRange(blocks, "_z", "node")
     return materialize(ranged.select("node", F.spark_partition_id().alias("block")))

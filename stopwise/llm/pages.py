@@ -1,13 +1,13 @@
 """Main text of web pages: flat text blocks judged by a small decision tree.
 
-A page is cut into text blocks at block-level tags. Each block is described by
-its word count and link density, those of its neighbours, and whether it stands
-in a boilerplate container (menu, footer, notice, advert, comments) or in the
-article. A decision tree, trained on the labelled table below when the job
-starts, tells article text from the rest.
-
-Defined cases: a null or empty page, or one without article text, gives an
-empty text. Cut-off pages are read as far as they go. Repeated rows are judged
+A page is cut into text blocks at block-level tags. Each block is described by its word count and link density, those
+of the blocks before and after it, and where it stands: in page furniture (menu, footer, notice, advert, comments), in
+or beside the article element, in a heading. A decision tree, trained on the labelled table below when the job starts,
+tells article text from the rest. The neighbours decide where markup says little: a label among links is no text, the
+same words among paragraphs are; a text between a name and an answer link is a reader's comment.
+
+Defined cases: a null or empty page, or one without article text, gives an empty text. Cut-off pages are read as far as
+they go, and pages of any length and depth are read whole, in time that grows with their length. Repeated rows are judged
 one by one, and other columns are ignored.
 """
 
@@ -15,115 +15,200 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "boilerplate", "article")
-
-# Labelled blocks: the features above, then 1 for article text and 0 for the rest.
+# Labelled blocks: words and share of linked words of the block, of the one before and of the one after; in furniture;
+# in the article (1), beside it (-1) or on a page without one (0); in a heading; then 1 for article text.
 LABELLED = (
-    # Paragraphs and headings inside an article element, long and short.
-    (60, 0.00, 45, 0.0, 50, 0.0, 0, 1, 1), (35, 0.10, 8, 0.0, 60, 0.0, 0, 1, 1), (8, 0.00, 6, 0.9, 70, 0.0, 0, 1, 1),
-    (2, 0.00, 40, 0.0, 30, 0.0, 0, 1, 1), (1, 0.00, 25, 0.0, 4, 0.5, 0, 1, 1), (12, 0.30, 30, 0.0, 22, 0.0, 0, 1, 1),
-    (5, 1.00, 30, 0.0, 40, 0.0, 0, 1, 1), (90, 0.02, 0, 0.0, 0, 0.0, 0, 1, 1), (3, 0.00, 9, 0.0, 5, 0.0, 0, 1, 1),
-    (4, 0.00, 1, 1.0, 2, 1.0, 0, 1, 1), (9, 1.00, 2, 1.0, 1, 1.0, 0, 1, 1), (1, 1.00, 3, 1.0, 4, 1.0, 0, 1, 1),
-    (6, 0.60, 12, 0.9, 15, 0.7, 0, 1, 1), (2, 0.00, 0, 0.0, 3, 1.0, 0, 1, 1), (20, 0.75, 4, 1.0, 6, 0.8, 0, 1, 1),
-    (3, 0.90, 2, 1.0, 30, 0.0, 0, 1, 1), (5, 0.00, 50, 0.0, 1, 1.0, 0, 1, 1),
+    # Paragraphs in an article, long and short, also with some links or next to an advert.
+    (60, 0.00, 45, 0.0, 50, 0.0, 0, 1, 0, 1), (35, 0.10, 8, 0.0, 60, 0.0, 0, 1, 0, 1), (2, 0.00, 40, 0.0, 30, 0.0, 0, 1, 0, 1),
+    (1, 0.00, 25, 0.0, 4, 0.5, 0, 1, 0, 1), (12, 0.30, 30, 0.0, 22, 0.0, 0, 1, 0, 1), (90, 0.02, 0, 0.0, 0, 0.0, 0, 1, 0, 1),
+    (3, 0.00, 9, 0.0, 5, 0.0, 0, 1, 0, 1), (6, 0.60, 12, 0.1, 15, 0.2, 0, 1, 0, 1), (5, 0.00, 50, 0.0, 1, 1.0, 0, 1, 0, 1),
+    (40, 0.00, 6, 1.0, 35, 0.0, 0, 1, 0, 1), (25, 0.00, 5, 1.0, 7, 1.0, 0, 1, 0, 1), (9, 0.00, 1, 1.0, 40, 0.0, 0, 1, 0, 1),
+    (30, 0.05, 2, 1.0, 8, 1.0, 0, 1, 0, 1), (18, 0.00, 7, 1.0, 1, 1.0, 0, 1, 0, 1), (1, 0.00, 1, 1.0, 0, 0.0, 0, 1, 0, 1),
+    (24, 0.00, 0, 0.0, 5, 1.0, 0, 1, 0, 1), (50, 0.00, 2, 0.0, 1, 1.0, 0, 1, 0, 1), (10, 0.00, 3, 0.0, 2, 1.0, 0, 1, 0, 1),
+    (33, 0.00, 1, 0.0, 2, 1.0, 0, 0, 0, 1), (19, 0.10, 28, 0.0, 1, 1.0, 0, 1, 0, 1), (4, 0.00, 12, 0.2, 6, 1.0, 0, 1, 0, 1),
+    (1, 0.00, 2, 0.0, 3, 1.0, 0, 1, 0, 1), (2, 0.00, 5, 0.0, 1, 1.0, 0, 1, 0, 1), (4, 0.00, 0, 0.0, 2, 1.0, 0, 1, 1, 1),
+    # Headings, also those that link to their own page.
+    (8, 0.00, 6, 0.9, 70, 0.0, 0, 1, 1, 1), (5, 1.00, 3, 1.0, 40, 0.0, 0, 1, 1, 1), (7, 1.00, 30, 0.0, 25, 0.0, 0, 1, 1, 1),
+    (3, 1.00, 1, 1.0, 12, 0.0, 0, 1, 1, 1), (6, 0.00, 35, 0.0, 48, 0.0, 0, 0, 1, 1), (9, 1.00, 2, 1.0, 55, 0.0, 0, 0, 1, 1),
+    # Adverts and further reading inside an article: nothing but a link.
+    (5, 1.00, 30, 0.0, 40, 0.0, 0, 1, 0, 0), (9, 1.00, 2, 1.0, 1, 1.0, 0, 1, 0, 0), (1, 1.00, 3, 1.0, 4, 1.0, 0, 1, 0, 0),
+    (12, 1.00, 50, 0.1, 0, 0.0, 0, 1, 0, 0), (3, 0.90, 2, 1.0, 30, 0.0, 0, 1, 0, 0), (7, 1.00, 60, 0.0, 55, 0.0, 0, 1, 0, 0),
+    # Readers' comments: between the name of the reader and a link to answer.
+    (15, 0.00, 1, 1.0, 1, 1.0, 0, 1, 0, 0), (45, 0.00, 2, 1.0, 1, 1.0, 0, 1, 0, 0), (6, 0.00, 2, 1.0, 2, 1.0, 0, 1, 0, 0),
+    (28, 0.05, 1, 1.0, 2, 1.0, 0, 0, 0, 0), (60, 0.00, 2, 1.0, 2, 1.0, 0, 0, 0, 0), (9, 0.00, 1, 1.0, 1, 1.0, 0, 0, 0, 0),
     # Running text of pages without an article element.
-    (55, 0.00, 40, 0.0, 62, 0.0, 0, 0, 1), (28, 0.05, 50, 0.0, 33, 0.1, 0, 0, 1), (14, 0.00, 44, 0.0, 38, 0.0, 0, 0, 1),
-    (75, 0.10, 4, 1.0, 20, 0.0, 0, 0, 1), (6, 0.00, 35, 0.0, 48, 0.0, 0, 0, 1), (24, 0.00, 3, 1.0, 5, 0.9, 0, 0, 1),
-    (7, 0.00, 2, 1.0, 45, 0.0, 0, 0, 1), (11, 0.00, 52, 0.0, 4, 1.0, 0, 0, 1),
-    # Link lists and stray labels of pages without an article element.
-    (1, 1.00, 1, 1.0, 1, 1.0, 0, 0, 0), (3, 1.00, 2, 1.0, 30, 0.0, 0, 0, 0), (4, 0.90, 50, 0.0, 3, 1.0, 0, 0, 0),
-    (9, 0.80, 4, 1.0, 6, 0.8, 0, 0, 0), (2, 0.00, 1, 1.0, 2, 1.0, 0, 0, 0), (5, 0.00, 3, 1.0, 4, 1.0, 0, 0, 0),
-    (20, 0.75, 12, 0.9, 15, 0.7, 0, 0, 0), (4, 0.00, 0, 0.0, 3, 1.0, 0, 0, 0), (6, 0.60, 28, 0.0, 31, 0.0, 0, 0, 0),
-    # Menus, footers, notices, adverts and comments, also inside the article element.
-    (1, 1.00, 1, 1.0, 1, 1.0, 1, 0, 0), (8, 0.00, 3, 1.0, 40, 0.0, 1, 0, 0), (45, 0.00, 38, 0.0, 20, 0.0, 1, 0, 0),
-    (4, 0.00, 55, 0.0, 0, 0.0, 1, 0, 0), (30, 0.10, 60, 0.0, 25, 0.0, 1, 1, 0), (6, 0.50, 48, 0.0, 52, 0.0, 1, 1, 0),
-    (70, 0.00, 10, 0.0, 66, 0.0, 1, 0, 0), (15, 0.00, 80, 0.0, 12, 0.0, 1, 1, 0),
-)
-
-HIDDEN = "script|style|noscript|template|svg|title|iframe|object|select|textarea|math|canvas|audio|video"
+    (55, 0.00, 40, 0.0, 62, 0.0, 0, 0, 0, 1), (28, 0.05, 50, 0.0, 33, 0.1, 0, 0, 0, 1), (14, 0.00, 44, 0.0, 38, 0.0, 0, 0, 0, 1),
+    (75, 0.10, 4, 1.0, 20, 0.0, 0, 0, 0, 1), (24, 0.00, 6, 1.0, 5, 0.9, 0, 0, 0, 1), (3, 0.00, 33, 0.0, 27, 0.0, 0, 0, 0, 1),
+    (7, 0.00, 2, 1.0, 45, 0.0, 0, 0, 0, 1), (11, 0.00, 52, 0.0, 4, 1.0, 0, 0, 0, 1), (16, 0.00, 0, 0.0, 0, 0.0, 0, 0, 0, 1),
+    # Link lists and stray labels of such pages.
+    (1, 1.00, 1, 1.0, 1, 1.0, 0, 0, 0, 0), (3, 1.00, 2, 1.0, 30, 0.0, 0, 0, 0, 0), (4, 0.90, 50, 0.0, 3, 1.0, 0, 0, 0, 0),
+    (9, 0.80, 4, 1.0, 6, 0.8, 0, 0, 0, 0), (2, 0.00, 4, 1.0, 5, 1.0, 0, 0, 0, 0), (5, 0.00, 5, 1.0, 4, 1.0, 0, 0, 0, 0),
+    (20, 0.75, 12, 0.9, 15, 0.7, 0, 0, 0, 0), (4, 0.00, 0, 0.0, 3, 1.0, 0, 0, 0, 0),
+    # Text beside the article: comments, notices, teasers.
+    (45, 0.00, 30, 0.0, 28, 0.0, 0, -1, 0, 0), (12, 0.00, 2, 1.0, 50, 0.0, 0, -1, 0, 0), (6, 0.00, 40, 0.0, 33, 0.0, 0, -1, 1, 0),
+    (70, 0.10, 4, 0.0, 0, 0.0, 0, -1, 0, 0), (3, 1.00, 2, 1.0, 2, 1.0, 0, -1, 0, 0), (20, 0.00, 60, 0.0, 1, 1.0, 0, -1, 0, 0),
+    # Menus, footers, notices, adverts and comments that say what they are.
+    (1, 1.00, 1, 1.0, 1, 1.0, 1, 0, 0, 0), (8, 0.00, 3, 1.0, 40, 0.0, 1, 0, 0, 0), (45, 0.00, 38, 0.0, 20, 0.0, 1, 0, 0, 0),
+    (4, 0.00, 55, 0.0, 0, 0.0, 1, 0, 1, 0), (30, 0.10, 60, 0.0, 25, 0.0, 1, 1, 0, 0), (6, 0.50, 48, 0.0, 52, 0.0, 1, 1, 1, 0),
+    (70, 0.00, 10, 0.0, 66, 0.0, 1, 0, 0, 0), (15, 0.00, 80, 0.0, 12, 0.0, 1, 1, 0, 0), (5, 0.00, 30, 0.0, 35, 0.0, 1, 1, 1, 0),
+)
+
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BOILERPLATE = frozenset("nav header footer aside form menu dialog button fieldset".split())
+FURNITURE = frozenset(
+    "nav header footer aside form menu dialog button fieldset svg math object select canvas audio video template".split()
+)
 ARTICLE = frozenset(("article", "main"))
-# Words in class, id and role attributes that name page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|"
+HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in class, id and role attributes that name page furniture, unless they only say that the page has or lacks it.
+NAMED = re.compile(
+    r"(?:^|\s|(?<!\bhas)(?<!\bno)(?<!\bwith)(?<!\bwithout)[_-])"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|"
     r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|replies|respond|"
     r"search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo)(?:$|[\s_-]|\d)",
     re.IGNORECASE,
 )
-_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.IGNORECASE | re.DOTALL)
+# Comments, and elements whose content is no markup and not shown on the page.
+_HIDDEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|title|iframe|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.IGNORECASE | re.DOTALL
+)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[/!?a-zA-Z][^>]*(?:>|\Z)""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
-def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
-    """Blocks in page order: text, words, link density, in boilerplate, in the article."""
-    page = _HIDDEN.sub(" ", page)
-    blocks: list[tuple[str, int, float, int, int]] = []
-    open_tags: list[tuple[str, int, int]] = []
-    parts: list[str] = []
-    linked: list[str] = []
-    in_link = False
-
-    def close_block() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            words = text.count(" ") + 1
-            links = len(html.unescape("".join(linked)).split())
-            _, furniture, article = open_tags[-1] if open_tags else ("", 0, 0)
-            blocks.append((text, words, min(1.0, links / words), furniture, article))
-        parts.clear()
-        linked.clear()
-
-    at = 0
-    for tag in _TAG.finditer(page):
-        if tag.start() > at:
-            parts.append(page[at : tag.start()])
-            if in_link:
-                linked.append(page[at : tag.start()] + " ")
-        at = tag.end()
-        name = (tag[2] or "").lower()
-        if name in INLINE or not name:
-            if name == "a":
-                in_link = not tag[1]
-            elif name in ("br", "img", "wbr"):
-                parts.append(" " if name != "wbr" else "")
-            continue
+class Element(NamedTuple):
+    name: str
+    holder: int  # innermost piece of furniture around the content, 0 for none
+    article: int
+    heading: int
+
+
+class Block(NamedTuple):
+    text: str
+    words: int
+    links: float
+    place: Element
+
+
+class Page:
+    """Text blocks of a page in order, and the pieces of furniture that hold them."""
+
+    def __init__(self, page: str):
+        self.blocks: list[Block] = []
+        self.around = [0]  # for each piece of furniture the one around it
+        self.forms: set[int] = set()
+        self.layout = {0}  # furniture by name that in truth holds the article
+        self.has_article = False
+        self._read(_HIDDEN.sub(" ", page))
+        if not self.has_article:
+            self._find_page_forms()
+
+    def _read(self, page: str) -> None:
+        top = Element("", 0, 0, 0)
+        open_tags, counts = [top], Counter()
+        parts: list[str] = []
+        linked: list[str] = []
+        in_link = False
+
+        def close_block() -> None:
+            if not parts:
+                return
+            text = " ".join(html.unescape("".join(parts)).split())
+            if text:
+                words = text.count(" ") + 1
+                links = len(html.unescape("".join(linked)).split()) if linked else 0
+                self.blocks.append(Block(text, words, min(1.0, links / words), open_tags[-1]))
+            parts.clear()
+            linked.clear()
+
+        at = 0
+        for tag in _TAG.finditer(page):
+            if tag.start() > at:
+                parts.append(page[at : tag.start()])
+                if in_link:
+                    linked.append(page[at : tag.start()] + " ")
+            at = tag.end()
+            name = (tag[2] or "").lower()
+            if name in INLINE or not name:
+                if name == "a":
+                    in_link = not tag[1]
+                elif name in ("br", "img"):
+                    parts.append(" ")
+                continue
+            close_block()
+            if tag[1]:
+                while counts[name]:
+                    closed = open_tags.pop().name
+                    counts[closed] -= 1
+                    if closed == name:
+                        break
+                continue
+            if open_tags[-1].name == "p":
+                counts[open_tags.pop().name] -= 1
+            if name in VOID or (name in ("svg", "math") and tag[3].endswith("/")):
+                continue
+            open_tags.append(self._opened(name, tag[3], open_tags[-1]))
+            counts[name] += 1
+        if at < len(page):
+            parts.append(page[at:])
         close_block()
-        if tag[1]:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if depth is not None:
-                del open_tags[depth:]
-            continue
-        if open_tags and open_tags[-1][0] == "p":
-            open_tags.pop()
-        if name in VOID:
-            continue
-        _, furniture, article = open_tags[-1] if open_tags else ("", 0, 0)
+
+    def _opened(self, name: str, attributes: str, parent: Element) -> Element:
+        holder, article = parent.holder, parent.article
         if name in ARTICLE:
+            if not self.has_article:
+                # What holds the article is no furniture, whatever it is called.
+                self.has_article = True
+                while holder not in self.layout:
+                    self.layout.add(holder)
+                    holder = self.around[holder]
+                holder = parent.holder
             article = 1
         elif name not in ("html", "body"):
+            named = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
             # The header of an article holds its title; any other header belongs to the page.
-            named = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[3] or ""))
-            furniture |= (name in BOILERPLATE and not (name == "header" and article)) or bool(named and FURNITURE.search(named))
-        open_tags.append((name, int(furniture), article))
-    if at < len(page):
-        parts.append(page[at:])
-    close_block()
-    return blocks
+            if (name in FURNITURE and not (name == "header" and article)) or (named and NAMED.search(named)):
+                self.around.append(holder)
+                holder = len(self.around) - 1
+                if name == "form":
+                    self.forms.add(holder)
+        return Element(name, holder, article, int(parent.heading or name in HEADING))
+
+    def _find_page_forms(self) -> None:
+        """Some sites wrap the whole page in a form: one that holds most words is layout."""
+        words = [0] * len(self.around)
+        for block in self.blocks:
+            words[block.place.holder] += block.words
+        total = sum(words)
+        for holder in range(len(words) - 1, 0, -1):
+            if holder in self.forms and 2 * words[holder] > total:
+                self.layout.add(holder)
+            words[self.around[holder]] += words[holder]
+
+    def rows(self) -> list[tuple]:
+        """The features of each block."""
+        furniture = [0]
+        for holder in range(1, len(self.around)):
+            furniture.append(int(holder not in self.layout or furniture[self.around[holder]]))
+        sizes = [(0, 0.0), *((b.words, b.links) for b in self.blocks), (0, 0.0)]
+        return [
+            (*sizes[i + 1], *sizes[i], *sizes[i + 2], furniture[b.place.holder], b.place.article or -int(self.has_article), b.place.heading)
+            for i, b in enumerate(self.blocks)
+        ]
 
 
-def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple:
+def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 9) -> tuple:
     """A classification tree by Gini impurity: ``(label,)`` or ``(feature, bound, low side, high side)``."""
     if depth == 0 or labels.min() == labels.max():
         return (int(2 * labels.sum() > len(labels)),)
@@ -148,17 +233,14 @@ def train_tree() -> tuple:
 
 def main_text(page: str | None, tree: tuple) -> str:
     """The article text of one page, one block per line."""
-    blocks = text_blocks(page or "")
+    read = Page(page or "")
     kept = []
-    for i, (text, words, links, furniture, article) in enumerate(blocks):
-        before = blocks[i - 1][1:3] if i else (0, 0.0)
-        after = blocks[i + 1][1:3] if i + 1 < len(blocks) else (0, 0.0)
-        row = (words, links, *before, *after, furniture, article)
+    for block, row in zip(read.blocks, read.rows()):
         node = tree
         while len(node) > 1:
             node = node[2] if row[node[0]] <= node[1] else node[3]
         if node[0]:
-            kept.append(text)
+            kept.append(block.text)
     return "\n".join(kept)
 
 

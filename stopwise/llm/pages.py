@@ -14,6 +14,7 @@ one by one, and other columns are ignored.
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -23,42 +24,37 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# Labelled blocks: words and share of linked words of the block, of the one before and of the one after; in furniture;
-# in the article (1), beside it (-1) or on a page without one (0); in a heading; then 1 for article text.
+# What stands before or after a block: words and share of linked words.
+NOTHING, LABEL, TEXT = [(0, 0.0)], [(3, 0.0)], [(9, 0.0), (45, 0.1)]
+NAME, LINK = [(1, 1.0), (2, 1.0)], [(4, 1.0), (9, 1.0)]
+ANY, BUT_NAME = NOTHING + LABEL + TEXT + NAME + LINK, NOTHING + LABEL + TEXT + LINK
+SHORT, LONG, LINKED = [(1, 0.0), (3, 0.0), (5, 0.2)], [(12, 0.3), (20, 0.0), (60, 0.05)], [(1, 1.0), (5, 0.9), (12, 1.0), (20, 0.8)]
+# Labelled blocks. Each line stands for blocks of some sizes in all of the given surroundings, and says whether they are in
+# furniture, in the article (1), beside it (-1) or on a page without one (0), in a heading; then 1 for article text.
 LABELLED = (
-    # Paragraphs in an article, long and short, also with some links or next to an advert.
-    (60, 0.00, 45, 0.0, 50, 0.0, 0, 1, 0, 1), (35, 0.10, 8, 0.0, 60, 0.0, 0, 1, 0, 1), (2, 0.00, 40, 0.0, 30, 0.0, 0, 1, 0, 1),
-    (1, 0.00, 25, 0.0, 4, 0.5, 0, 1, 0, 1), (12, 0.30, 30, 0.0, 22, 0.0, 0, 1, 0, 1), (90, 0.02, 0, 0.0, 0, 0.0, 0, 1, 0, 1),
-    (3, 0.00, 9, 0.0, 5, 0.0, 0, 1, 0, 1), (6, 0.60, 12, 0.1, 15, 0.2, 0, 1, 0, 1), (5, 0.00, 50, 0.0, 1, 1.0, 0, 1, 0, 1),
-    (40, 0.00, 6, 1.0, 35, 0.0, 0, 1, 0, 1), (25, 0.00, 5, 1.0, 7, 1.0, 0, 1, 0, 1), (9, 0.00, 1, 1.0, 40, 0.0, 0, 1, 0, 1),
-    (30, 0.05, 2, 1.0, 8, 1.0, 0, 1, 0, 1), (18, 0.00, 7, 1.0, 1, 1.0, 0, 1, 0, 1), (1, 0.00, 1, 1.0, 0, 0.0, 0, 1, 0, 1),
-    (24, 0.00, 0, 0.0, 5, 1.0, 0, 1, 0, 1), (50, 0.00, 2, 0.0, 1, 1.0, 0, 1, 0, 1), (10, 0.00, 3, 0.0, 2, 1.0, 0, 1, 0, 1),
-    (33, 0.00, 1, 0.0, 2, 1.0, 0, 0, 0, 1), (19, 0.10, 28, 0.0, 1, 1.0, 0, 1, 0, 1), (4, 0.00, 12, 0.2, 6, 1.0, 0, 1, 0, 1),
-    (1, 0.00, 2, 0.0, 3, 1.0, 0, 1, 0, 1), (2, 0.00, 5, 0.0, 1, 1.0, 0, 1, 0, 1), (4, 0.00, 0, 0.0, 2, 1.0, 0, 1, 1, 1),
+    # Paragraphs of an article; between a name and an answer link it is a reader's comment; links alone are adverts.
+    (SHORT + LONG, BUT_NAME, ANY, 0, 1, 0, 1),
+    (SHORT + LONG, NAME, BUT_NAME, 0, 1, 0, 1),
+    (SHORT + LONG, NAME, NAME, 0, 1, 0, 0),
+    (LINKED, ANY, ANY, 0, 1, 0, 0),
     # Headings, also those that link to their own page.
-    (8, 0.00, 6, 0.9, 70, 0.0, 0, 1, 1, 1), (5, 1.00, 3, 1.0, 40, 0.0, 0, 1, 1, 1), (7, 1.00, 30, 0.0, 25, 0.0, 0, 1, 1, 1),
-    (3, 1.00, 1, 1.0, 12, 0.0, 0, 1, 1, 1), (6, 0.00, 35, 0.0, 48, 0.0, 0, 0, 1, 1), (9, 1.00, 2, 1.0, 55, 0.0, 0, 0, 1, 1),
-    # Adverts and further reading inside an article: nothing but a link.
-    (5, 1.00, 30, 0.0, 40, 0.0, 0, 1, 0, 0), (9, 1.00, 2, 1.0, 1, 1.0, 0, 1, 0, 0), (1, 1.00, 3, 1.0, 4, 1.0, 0, 1, 0, 0),
-    (12, 1.00, 50, 0.1, 0, 0.0, 0, 1, 0, 0), (3, 0.90, 2, 1.0, 30, 0.0, 0, 1, 0, 0), (7, 1.00, 60, 0.0, 55, 0.0, 0, 1, 0, 0),
-    # Readers' comments: between the name of the reader and a link to answer.
-    (15, 0.00, 1, 1.0, 1, 1.0, 0, 1, 0, 0), (45, 0.00, 2, 1.0, 1, 1.0, 0, 1, 0, 0), (6, 0.00, 2, 1.0, 2, 1.0, 0, 1, 0, 0),
-    (28, 0.05, 1, 1.0, 2, 1.0, 0, 0, 0, 0), (60, 0.00, 2, 1.0, 2, 1.0, 0, 0, 0, 0), (9, 0.00, 1, 1.0, 1, 1.0, 0, 0, 0, 0),
-    # Running text of pages without an article element.
-    (55, 0.00, 40, 0.0, 62, 0.0, 0, 0, 0, 1), (28, 0.05, 50, 0.0, 33, 0.1, 0, 0, 0, 1), (14, 0.00, 44, 0.0, 38, 0.0, 0, 0, 0, 1),
-    (75, 0.10, 4, 1.0, 20, 0.0, 0, 0, 0, 1), (24, 0.00, 6, 1.0, 5, 0.9, 0, 0, 0, 1), (3, 0.00, 33, 0.0, 27, 0.0, 0, 0, 0, 1),
-    (7, 0.00, 2, 1.0, 45, 0.0, 0, 0, 0, 1), (11, 0.00, 52, 0.0, 4, 1.0, 0, 0, 0, 1), (16, 0.00, 0, 0.0, 0, 0.0, 0, 0, 0, 1),
-    # Link lists and stray labels of such pages.
-    (1, 1.00, 1, 1.0, 1, 1.0, 0, 0, 0, 0), (3, 1.00, 2, 1.0, 30, 0.0, 0, 0, 0, 0), (4, 0.90, 50, 0.0, 3, 1.0, 0, 0, 0, 0),
-    (9, 0.80, 4, 1.0, 6, 0.8, 0, 0, 0, 0), (2, 0.00, 4, 1.0, 5, 1.0, 0, 0, 0, 0), (5, 0.00, 5, 1.0, 4, 1.0, 0, 0, 0, 0),
-    (20, 0.75, 12, 0.9, 15, 0.7, 0, 0, 0, 0), (4, 0.00, 0, 0.0, 3, 1.0, 0, 0, 0, 0),
-    # Text beside the article: comments, notices, teasers.
-    (45, 0.00, 30, 0.0, 28, 0.0, 0, -1, 0, 0), (12, 0.00, 2, 1.0, 50, 0.0, 0, -1, 0, 0), (6, 0.00, 40, 0.0, 33, 0.0, 0, -1, 1, 0),
-    (70, 0.10, 4, 0.0, 0, 0.0, 0, -1, 0, 0), (3, 1.00, 2, 1.0, 2, 1.0, 0, -1, 0, 0), (20, 0.00, 60, 0.0, 1, 1.0, 0, -1, 0, 0),
-    # Menus, footers, notices, adverts and comments that say what they are.
-    (1, 1.00, 1, 1.0, 1, 1.0, 1, 0, 0, 0), (8, 0.00, 3, 1.0, 40, 0.0, 1, 0, 0, 0), (45, 0.00, 38, 0.0, 20, 0.0, 1, 0, 0, 0),
-    (4, 0.00, 55, 0.0, 0, 0.0, 1, 0, 1, 0), (30, 0.10, 60, 0.0, 25, 0.0, 1, 1, 0, 0), (6, 0.50, 48, 0.0, 52, 0.0, 1, 1, 1, 0),
-    (70, 0.00, 10, 0.0, 66, 0.0, 1, 0, 0, 0), (15, 0.00, 80, 0.0, 12, 0.0, 1, 1, 0, 0), (5, 0.00, 30, 0.0, 35, 0.0, 1, 1, 1, 0),
+    (SHORT + LONG + LINKED, ANY, ANY, 0, 1, 1, 1),
+    (SHORT + LONG + LINKED, ANY, LABEL + TEXT, 0, 0, 1, 1),
+    # Pages without an article element: a few words are text among text, but labels among links.
+    (LONG, BUT_NAME, ANY, 0, 0, 0, 1),
+    (LONG, NAME, BUT_NAME, 0, 0, 0, 1),
+    (SHORT, ANY, TEXT, 0, 0, 0, 1),
+    (SHORT, TEXT, ANY, 0, 0, 0, 1),
+    (SHORT, NAME + LINK, NOTHING + NAME + LINK, 0, 0, 0, 0),
+    (SHORT, NOTHING, NAME + LINK, 0, 0, 0, 0),
+    (LONG, NAME, NAME, 0, 0, 0, 0),
+    (LINKED, ANY, ANY, 0, 0, 0, 0),
+    # Text beside the article, and furniture that says what it is.
+    (SHORT + LONG + LINKED, ANY, ANY, 0, -1, 0, 0),
+    (SHORT + LONG + LINKED, TEXT, TEXT, 0, -1, 1, 0),
+    (SHORT + LONG + LINKED, ANY, ANY, 1, 0, 0, 0),
+    (SHORT + LONG + LINKED, ANY, ANY, 1, 1, 0, 0),
+    (SHORT + LONG, TEXT, TEXT, 1, 1, 1, 0),
 )
 
 INLINE = frozenset(
@@ -208,7 +204,7 @@ class Page:
         ]
 
 
-def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 9) -> tuple:
+def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 12) -> tuple:
     """A classification tree by Gini impurity: ``(label,)`` or ``(feature, bound, low side, high side)``."""
     if depth == 0 or labels.min() == labels.max():
         return (int(2 * labels.sum() > len(labels)),)
@@ -227,7 +223,12 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 9) -> tuple:
 
 
 def train_tree() -> tuple:
-    table = np.array(LABELLED, dtype=float)
+    rows = [
+        (*block, *before, *after, *place, label)
+        for blocks, befores, afters, *place, label in LABELLED
+        for block, before, after in itertools.product(blocks, befores, afters)
+    ]
+    table = np.array(rows, dtype=float)
     return grow_tree(table[:, :-1], table[:, -1])
 
 

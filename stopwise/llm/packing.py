@@ -10,7 +10,7 @@ An output row holds the token ids as little-endian 16-bit (or 32-bit) integers,
 the cumulative segment lengths, the places where positions restart at zero, and
 for each segment its document and offset there, so documents can be rebuilt.
 
-Defined cases: null and empty texts consist of the end token alone. Repeated rows
+Defined cases: null and empty texts consist of the end token alone. Texts of any length are encoded whole. Repeated rows
 are packed each. A null key stays null. Extra columns are ignored.
 """
 
@@ -33,23 +33,27 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 400_000
 _SPACES = re.compile(r"\s\s")
+# White space as the tokeniser sees it, in runs so long that its search for their end would overflow the stack.
+_LONG_SPACES = re.compile("[ \\t-\\r\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 
 
 class WordCoder:
     """A byte-pair tokeniser that remembers the ids of words it has met.
 
     The split pattern never joins text across a single space, so a text can be
-    encoded word by word; texts with runs of white space are encoded whole.
+    encoded word by word; texts with runs of white space are encoded whole. A very
+    long run is one piece but for its last character, which belongs to what follows.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.piece_coder = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
         self.kind = np.uint16 if max(ranks.values()) + 1 < 1 << 16 else np.uint32
 
     def encode(self, text: str) -> bytes:
         if _SPACES.search(text):
-            return np.array(self.coder.encode_ordinary(text), self.kind).tobytes()
+            return np.array(self._spaced(text), self.kind).tobytes()
         first, *rest = text.split(" ")
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
@@ -62,6 +66,14 @@ class WordCoder:
             parts.append(ids)
         return b"".join(parts)
 
+    def _spaced(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in _LONG_SPACES.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.coder.encode_ordinary(text[at : run.start()]) + self.piece_coder.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self.coder.encode_ordinary(text[at:])
+
 
 class RoomTree:
     """Open rows by the room they have left; ``take`` finds the least room that is enough."""

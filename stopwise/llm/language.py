@@ -28,9 +28,9 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 CODES = 64  # distinct byte codes that the filters see
-# Training reads at most this many documents of each language, and this much of each.
+# Training reads about this many documents of each language, and of each this many windows, spread over the whole text.
 SAMPLE_PER_LANGUAGE = 1_000
-SAMPLE_CHARS = 2_000
+SAMPLE_WINDOWS = 8
 
 
 class Network(NamedTuple):
@@ -150,16 +150,26 @@ def held_out(key: Column) -> Column:
 
 
 def training_sample(docs: DataFrame, key: str, text: str, lang: str) -> DataFrame:
-    """Up to SAMPLE_PER_LANGUAGE labelled documents of each language, chosen by hash of the key."""
+    """About SAMPLE_PER_LANGUAGE labelled documents of each language, chosen by hash of the key."""
     labelled = docs.where(docs[lang].isNotNull() & docs[text].isNotNull() & ~held_out(docs[key]))
     sizes = [(r[0], r[1]) for r in labelled.groupBy(lang).count().collect()]
-    draw = F.pmod(F.xxhash64(docs[key]), F.lit(1_000_000))
+    # Hashes fill the whole range of 64 bits, so a share of it works for any number of documents.
+    draw = F.xxhash64(docs[key])
     chosen = F.lit(False)
     for name, count in sizes:
-        chosen = chosen | ((docs[lang] == name) & (draw < int(1_000_000 * min(1.0, SAMPLE_PER_LANGUAGE / count))))
-    start = F.pmod(F.xxhash64(docs[key], F.lit(1)), F.greatest(F.length(docs[text]) - SAMPLE_CHARS, F.lit(0)) + 1)
-    piece = F.substring(docs[text], (start + 1).cast("int"), F.lit(SAMPLE_CHARS))
-    return labelled.where(chosen).select(docs[key].alias("k"), docs[lang].alias("lang"), piece.alias("text"))
+        bound = -(1 << 63) + int((1 << 64) * min(1.0, SAMPLE_PER_LANGUAGE / count)) - 1
+        chosen = chosen | ((docs[lang] == name) & (draw <= F.lit(bound)))
+    part = F.length(docs[text]) / SAMPLE_WINDOWS
+
+    def window(i: Column) -> Column:
+        """A window that begins at a random place in the i-th part of the text."""
+        start = F.floor((i + F.pmod(F.xxhash64(docs[key], i), F.lit(1_000)) / 1_000) * part)
+        return F.substring(docs[text], (start + 1).cast("int"), F.lit(WINDOW))
+
+    short = F.length(docs[text]) <= SAMPLE_WINDOWS * WINDOW
+    windows = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_WINDOWS - 1)), window)
+    pieces = F.when(short, F.array(docs[text])).otherwise(windows)
+    return labelled.where(chosen).select(docs[key].alias("k"), docs[lang].alias("lang"), F.concat_ws(" ", pieces).alias("text"))
 
 
 def identify_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:

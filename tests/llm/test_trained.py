@@ -91,3 +91,12 @@ def test_page_text(spark):
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", "<article><p>Cut &am"), (4, "w", "")], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in pages.extract_text(rows).collect()}
     assert got == {1: "Title & more\nFirst paragraph here.\nEnd.", 2: "", 3: "Cut &am", 4: ""}
+
+
+def test_training_windows_come_from_the_whole_text(spark):
+    text = "".join(f"{i:05d} " for i in range(20_000))
+    docs = spark.createDataFrame([(k, text, "en") for k in range(12)] + [(99, "short", "de"), (98, None, "de")], "doc_id long, text string, lang string")
+    sample = {r.k: r.text for r in language.training_sample(docs, "doc_id", "text", "lang").collect()}
+    seen = [int(x) for k in sample if k < 12 for x in sample[k].split() if len(x) == 5]
+    assert 99 not in sample or sample[99] == "short"
+    assert len(seen) > 1_000 and min(seen) < 2_500 and max(seen) > 17_500

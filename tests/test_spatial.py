@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stopwise.operators.boxes import closest, curve_order, wrap
 from stopwise.operators.spatial import nearest_k, neighbour_pairs, within_polygon64
 from stopwise.operators.stats import dense_index, exact_quantiles, text_order_key
 
@@ -51,6 +52,25 @@ def test_nearest_ties_and_far_target(spark):
     assert {r["lid"] for r in capped.collect()} == {"a"}
 
 
+def test_far_rows_meet_few_targets(spark):
+    """Rows far from all targets, crowded targets and repeated places, in many blocks; each row meets only a few targets."""
+    rng = np.random.default_rng(5)
+    places = np.round(rng.random((3000, 2)) * 1000)
+    places[:1000] = np.round(places[:1000] / 100 + 400)
+    points = np.concatenate([rng.random((200, 2)) * 1000, rng.random((200, 2)) * 1000 + 20000])
+    left = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "lid int, lx double, ly double")
+    right = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(places)], "rid int, rx double, ry double")
+    found = nearest_k(left, right, ["lid"], ["rid"], k=3, left_xy=("lx", "ly"), block_rows=300)
+    got = {(r["lid"], r["rank"]): r["rid"] for r in found.collect()}
+    away = np.hypot(points[:, None, 0] - places[None, :, 0], points[:, None, 1] - places[None, :, 1])
+    want = np.lexsort((np.broadcast_to(np.arange(3000), away.shape), away), axis=1)[:, :3]
+    assert got == {(i, j + 1): want[i, j] for i in range(400) for j in range(3)}
+    order = curve_order(*places.T)
+    x, y = places[order].T
+    point, _ = closest(wrap(x, x, y, y, np.ones(3000, int)), *points.T, 1)
+    assert np.bincount(point).max() <= 1 + (away == away.min(axis=1, keepdims=True)).sum(axis=1).max()
+
+
 def test_polygon64_rule(spark):
     s = math.pi / 64
     rows = [(499.7, 0.0, True), (499.7 * math.cos(s), 499.7 * math.sin(s), False), (0.0, 0.0, True),

@@ -128,3 +128,18 @@ def test_text_keys_number_in_text_order(spark):
     got = sorted(dense_index(df, ["_k", "w"], out="i", rows_per_bucket=3).collect(), key=lambda r: r["i"])
     want = [r["w"] for r in spark.createDataFrame([(w,) for w in words], "w string").orderBy("w").collect()]
     assert [r["w"] for r in got] == want
+
+
+def test_quantiles_and_positions_do_not_compute_their_input_again_and_again(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(50).selectExpr("double(id) AS v").mapInArrow(watched, "v double")
+    assert exact_quantiles(df, "v", [0.5], names=["m"]).first()["m"] == 24.5
+    assert seen.value == 50
+    assert sorted(r["i"] for r in dense_index(df, ["v"], out="i").collect()) == list(range(50))
+    assert seen.value == 150  # once to count the rows and once to number them
